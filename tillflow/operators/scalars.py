@@ -28,3 +28,13 @@ def one_row(parts: list[DataFrame]) -> DataFrame:
     merged = union_all(parts)
     cols = list(dict.fromkeys(c for p in parts for c in p.columns))
     return merged.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+
+
+def unpivot_rows(row: DataFrame, rows: list[list]) -> DataFrame:
+    """Turns one metrics row into several output rows within a single projection.
+
+    Each entry of `rows` is a list of aliased Columns over the metrics row; all entries must
+    share names and types. The metrics plan runs once (a union of selects would rerun it).
+    """
+    structs = [F.struct(*cols) for cols in rows]
+    return row.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillflow.config import DEFAULT, Config
 from tillflow.plans import bronze as B
 from tillflow.plans import dimensions as D
+from tillflow.plans import marts as M
 from tillflow.plans import returns as R
 from tillflow.plans import sales as S
 from tillflow.sources.tables import RawTables, TableStore
@@ -220,3 +221,35 @@ class Medallion:
     def returns_reconciliation(self) -> DataFrame:
         return R.return_routing_reconciliation(B.accepted(self.bronze_returns), self.returns_routed,
                                                self.returns_classified)
+
+    # Gold ----------------------------------------------------------------------------------
+
+    @cached_property
+    def baskets(self) -> DataFrame:
+        return self._keep("basket_analysis", M.basket_analysis(self.fact_sales), sort_by=["order_date", "store_id"])
+
+    def daily_sales(self) -> DataFrame:
+        return M.daily_sales(self.fact_sales)
+
+    def store_basket_metrics(self) -> DataFrame:
+        return M.store_basket_metrics(self.baskets)
+
+    def store_performance(self) -> DataFrame:
+        return M.store_performance(self.stores, self.baskets, self.fact_returns, self.cfg)
+
+    def product_performance(self) -> DataFrame:
+        return M.product_performance(self.products, self.fact_sales, self.fact_returns, self.cfg)
+
+    @cached_property
+    def customer_ltv(self) -> DataFrame:
+        return self._keep("customer_ltv", M.customer_ltv(self.customers, self.baskets, self.fact_returns, self.cfg,
+                                                         store=self.store))
+
+    def return_analysis(self) -> DataFrame:
+        return M.return_analysis(self.fact_returns, self.products, self.cfg)
+
+    def hourly_traffic(self) -> DataFrame:
+        return M.hourly_traffic(self.baskets, self.stores, self.cfg)
+
+    def customer_return_metrics(self) -> DataFrame:
+        return M.customer_return_metrics(self.fact_returns)
