@@ -56,11 +56,11 @@ class Medallion:
 
     @cached_property
     def bronze_sales(self) -> DataFrame:
-        return self._keep("bronze_sales", B.bronze_sales(self.raw.pos_lines, self.cfg))
+        return self._keep("bronze_sales", B.bronze_sales(self.raw.read_spread("pos_lines"), self.cfg))
 
     @cached_property
     def bronze_returns(self) -> DataFrame:
-        return self._keep("bronze_returns", B.bronze_returns(self.raw.pos_returns, self.cfg))
+        return self._keep("bronze_returns", B.bronze_returns(self.raw.read_spread("pos_returns"), self.cfg))
 
     @cached_property
     def bronze_stores(self) -> DataFrame:
@@ -117,8 +117,7 @@ class Medallion:
 
     @cached_property
     def price_classified(self) -> DataFrame:
-        return self._keep("price_classified",
-                          D.price_versions_classified(self.price_versions, self.products, self.cfg))
+        return self._keep("price_classified", D.price_versions_classified(self.price_versions, self.products, self.cfg))
 
     @cached_property
     def prices(self) -> DataFrame:

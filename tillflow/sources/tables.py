@@ -30,6 +30,9 @@ class RawTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def read_spread(self, name: str) -> DataFrame:
+        return spread(self.read(name))
+
     @property
     def pos_lines(self) -> DataFrame:
         return self.read("pos_lines")
@@ -55,6 +58,18 @@ class RawTables:
         return self.read("price_versions")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads rows over the cluster when a landing arrives as fewer splits than cores.
+
+    Large landings already scan as many splits and are left alone (no shuffle); a landing of
+    one unsplittable file would otherwise be typed and classified by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
