@@ -58,7 +58,46 @@ select t.flag_class, coalesce(c.rows, 0)::bigint as rows,
 from t cross join n left join c using (flag_class)
 """
 
+# Share of baskets with a line lacking a customer, against the 10% target.
+WALK_IN_RATE_AUDIT_SQL = """
+with b as (
+  select nullif(trim(basket_id), '') as basket_id, bool_or(nullif(trim(customer_id), '') is null) as walk_in
+  from pos_lines where nullif(trim(basket_id), '') is not null group by 1)
+select count(*) as baskets, count(*) filter (where walk_in) as walk_in_baskets,
+  round(count(*) filter (where walk_in) * 100 / nullif(count(*), 0)::decimal(20,4), 2)::decimal(10,2) as walk_in_pct,
+  abs(round(count(*) filter (where walk_in) * 100 / nullif(count(*), 0)::decimal(20,4), 2) - 10) <= 2 as within_target
+from b
+"""
+
+# Pairs of batches whose inclusive ingestion periods share at least one day.
+BATCH_PERIOD_OVERLAP_SQL = """
+with p as (
+  select nullif(trim(batch_id), '') as b, min(try_cast(trim(ingestion_date) as date)) as s,
+         max(try_cast(trim(ingestion_date) as date)) as e
+  from pos_lines
+  where nullif(trim(batch_id), '') is not null and try_cast(trim(ingestion_date) as date) is not null
+  group by 1)
+select x.b as batch_a, y.b as batch_b, (least(x.e, y.e) - greatest(x.s, y.s) + 1)::int as overlap_days
+from p x join p y on x.b < y.b and x.s <= y.e and y.s <= x.e
+"""
+
+# Rows flagged as till retries whose record hash has no other row.
+RETRY_PARTNER_AUDIT_SQL = """
+with r as (
+  select transaction_id, basket_id, lower(trim(record_hash)) as h,
+         try_cast(trim(ingestion_date) as date) as ingestion_date,
+         coalesce(data_quality_flag, '') like '%INFO:DUPLICATE_TXN%' as flagged
+  from pos_lines),
+n as (select h, count(*) as c from r where h is not null group by h)
+select r.transaction_id, r.basket_id, r.h as record_hash, r.ingestion_date
+from r left join n on r.h = n.h
+where flagged and coalesce(n.c, 0) <= 1
+"""
+
 ORACLE_SQL = {
+    "walk_in_rate_audit": WALK_IN_RATE_AUDIT_SQL,
+    "batch_period_overlap": BATCH_PERIOD_OVERLAP_SQL,
+    "retry_partner_audit": RETRY_PARTNER_AUDIT_SQL,
     "foreign_key_audit": FOREIGN_KEY_AUDIT_SQL,
     "loyalty_card_audit": LOYALTY_CARD_AUDIT_SQL,
     "batch_manifest": BATCH_MANIFEST_SQL,

@@ -118,7 +118,7 @@ def retry_partner_audit(pos_lines: DataFrame) -> DataFrame:
     rows = pos_lines.select(
         "transaction_id", "basket_id", F.lower(F.trim("record_hash")).alias("record_hash"),
         parse_date("ingestion_date").alias("ingestion_date"),
-        has_token(F.coalesce(F.col("data_quality_flag"), F.lit("")), "INFO:DUPLICATE_TXN").alias("_retry"),
+        F.coalesce(F.col("data_quality_flag"), F.lit("")).contains("INFO:DUPLICATE_TXN").alias("_retry"),
     )
     per_hash = rows.filter(F.col("record_hash").isNotNull()).groupBy("record_hash").agg(
         F.count(F.lit(1)).alias("_n"))
