@@ -51,9 +51,6 @@ class Config:
     horizon_end: str = "2025-12-31"
     max_promo_days: int = 7
 
-    # Dimensions at or below this many rows are broadcast to the facts; above it the
-    # join is left to a shuffle (and AQE). The row count is measured before deciding.
-    broadcast_row_limit: int = 2_000_000
     # Target rows per range partition when ranking a dimension that grows with the data.
     rank_rows_per_partition: int = 2_000_000
 

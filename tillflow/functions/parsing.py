@@ -38,7 +38,8 @@ def parse_decimal(c: str | Column, precision: int, scale: int) -> Column:
 
 def parse_date(c: str | Column) -> Column:
     """yyyy-MM-dd; impossible dates such as 2025-02-30 and other layouts are NULL."""
-    return F.trim(_col(c)).try_cast("date")
+    text = F.trim(_col(c))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text.try_cast("date"))
 
 
 def parse_timestamp(date_col: str | Column, time_col: str | Column) -> Column:

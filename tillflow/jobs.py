@@ -6,6 +6,7 @@ Bronze and Silver tables a job needs are built and written once, then read by ev
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from tillflow.plans import returns as R
 from tillflow.plans import sales as S
 from tillflow.plans.medallion import Medallion
 from tillflow.sources import landing as L
+from tillflow.sources.tables import checkpoint_root
 from tillflow.streaming import ingest as I
 
 
@@ -105,12 +107,16 @@ RETURNS_INGEST_COLUMNS = ["return_id", "original_basket_id", "product_id", "retu
                           "error_codes", "warning_codes"]
 
 
+def _stream_folder(spark, folder, name: str) -> str:
+    """The same folder for the same landing in every run, so that a stream resumes where it ended."""
+    landing = hashlib.sha256(os.path.normpath(folder).encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark), "streams", f"{name}-{landing}")
+
+
 def _stream_bronze(spark, folder, kind: str, table: str, columns: list[str]) -> DataFrame:
-    m = _m(spark, folder)
-    out_root = m.store.path(f"stream_{kind}")
-    query = I.start_bronze_ingest(spark, folder, out_root, kind=kind, glob=f"{table}.parquet")
-    query.awaitTermination()
-    return I.read_bronze_output(spark, out_root, "classified").select(*columns)
+    out_root = _stream_folder(spark, folder, kind)
+    I.start_bronze_ingest(spark, os.path.join(folder, f"{table}.parquet"), out_root, kind=kind).awaitTermination()
+    return I.read_bronze_output(spark, out_root).select(*columns)
 
 
 def bronze_sales_ingest(spark, folder):
@@ -164,9 +170,8 @@ def batch_period_overlap(spark, folder):
 
 
 def daily_arrival_monitor(spark, folder):
-    m = _m(spark, folder)
-    out_root = m.store.path("arrival_monitor")
-    query = I.start_arrival_monitor(spark, folder, out_root, glob="pos_lines.parquet")
+    out_root = _stream_folder(spark, folder, "arrivals")
+    query = I.start_arrival_monitor(spark, os.path.join(folder, "pos_lines.parquet"), out_root)
     query.awaitTermination()
     return spark.read.parquet(os.path.join(out_root, "daily_arrivals")).select(
         "ingestion_date", "store_id", "rows", "quarantined", "late", "retries",

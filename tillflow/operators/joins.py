@@ -1,37 +1,17 @@
-"""Joins with a checked broadcast and a null-key split.
+"""Left joins on keys that are often missing.
 
-A dimension is broadcast only after its row count is measured against a limit; above the
-limit the join is left to a shuffle, where AQE may still pick a broadcast or split skew.
-Rows whose join key is NULL can never match, so they bypass the join instead of all hashing
-into one shuffle partition (walk-in sales share a NULL customer id).
+Rows without a key match nothing, yet a shuffle would send them all to one task (walk-in sales
+share the missing customer). They get keys of their own that no dimension has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.config import DEFAULT, Config
 
-
-def small_enough(df: DataFrame, limit: int) -> bool:
-    """True when df has at most `limit` rows; counts at most limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def maybe_broadcast(df: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    return F.broadcast(df) if small_enough(df, cfg.broadcast_row_limit) else df
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on: list[str] | Column, how: str = "left",
-                   cfg: Config = DEFAULT) -> DataFrame:
-    return fact.join(maybe_broadcast(dim, cfg), on=on, how=how)
-
-
-def left_join_nullable_key(fact: DataFrame, dim: DataFrame, key: str, cfg: Config = DEFAULT) -> DataFrame:
-    """fact LEFT JOIN dim USING (key), with NULL-key fact rows kept aside and re-added."""
-    dim = maybe_broadcast(dim, cfg)
-    matched = fact.filter(F.col(key).isNotNull()).join(dim, on=key, how="left")
-    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema.fields if f.name != key]
-    unmatched = fact.filter(F.col(key).isNull()).select("*", *extra)
-    return matched.unionByName(unmatched)
+def left_join_nullable_key(fact: DataFrame, dim: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """fact LEFT JOIN dim USING (key); rows without a key are spread by another column."""
+    nowhere = F.concat(F.lit("\0"), F.xxhash64(spread_by).cast("string"))
+    keyed = fact.withColumn("_key", F.coalesce(F.col(key), nowhere))
+    return keyed.join(dim.withColumnRenamed(key, "_key"), "_key", "left").drop("_key")

@@ -16,7 +16,6 @@ from tillflow.functions.parsing import blank_to_null, flag, parse_date, parse_de
 from tillflow.functions.rules import has_token
 from tillflow.functions.values import brand_alias
 from tillflow.operators.intervals import overlap_pairs
-from tillflow.operators.joins import maybe_broadcast
 from tillflow.operators.scalars import one_row, union_all, unpivot_rows
 from tillflow.plans import bronze as B
 from tillflow.plans.marts import with_totals
@@ -33,7 +32,7 @@ def foreign_key_audit(pos_lines: DataFrame, pos_returns: DataFrame, store_master
         for key_type, col, known in (("store", "store_id", known_stores), ("product", "product_id", known_products)):
             ids = (df.select(blank_to_null(col).alias("id")).filter(F.col("id").isNotNull())
                    .groupBy("id").agg(F.count(F.lit(1)).alias("rows")))
-            missing = ids.join(maybe_broadcast(known, cfg), on="id", how="left_anti")
+            missing = ids.join(known, on="id", how="left_anti")
             parts.append(missing.select(F.lit(fact).alias("fact"), F.lit(key_type).alias("key_type"), "id", "rows"))
     return union_all(parts)
 
@@ -44,8 +43,8 @@ def opening_hours_audit(pos_lines: DataFrame, stores: DataFrame, cfg: Config = D
         F.trim("store_id").alias("store_id"), parse_date("order_date").alias("d"),
         parse_timestamp("order_date", "order_time").alias("ts"),
     ).filter(F.col("d").isNotNull() & F.col("ts").isNotNull())
-    hours = maybe_broadcast(stores.select(
-        "store_id", F.from_json("opening_hours", "map<string,string>").alias("hours")), cfg)
+    hours = stores.select(
+        "store_id", F.from_json("opening_hours", "map<string,string>").alias("hours"))
     j = lines.join(hours, on="store_id", how="inner")
     day = F.lower(F.date_format("d", "EEEE"))
     spec = F.try_element_at(F.col("hours"), day)
@@ -140,9 +139,9 @@ def product_attribute_audit(pos_lines: DataFrame, stores: DataFrame, cfg: Config
         (F.count_distinct("brand") + F.max(F.col("brand").isNull().cast("int"))).alias("brand_count"),
         (F.count_distinct("pl") + F.max(F.col("pl").isNull().cast("int"))).alias("flag_count"),
     ).filter((F.col("brand_count") > 1) | (F.col("flag_count") > 1))
-    src = maybe_broadcast(stores.select("store_id", F.col("source_system").alias("_store_source")), cfg)
+    src = stores.select("store_id", F.col("source_system").alias("_store_source"))
     mism = lines.join(src, on="store_id", how="inner").agg(
-        F.count_if(F.col("source_system") != F.col("_store_source")).alias("store_source_mismatch_lines"))
+        F.count_if(~F.col("source_system").eqNullSafe(F.col("_store_source"))).alias("store_source_mismatch_lines"))
     return with_totals(prods, mism).select(
         "product_id", "brands", F.col("brand_count").cast("long"), F.col("flag_count").cast("long"),
         "store_source_mismatch_lines")
@@ -167,10 +166,10 @@ def refund_integrity_audit(pos_returns: DataFrame) -> DataFrame:
 
 def landing_batch_audit(pos_lines: DataFrame, store_master: DataFrame, product_master: DataFrame,
                         cfg: Config = DEFAULT) -> DataFrame:
-    stores = maybe_broadcast(store_master.select(F.trim("store_id").alias("store_id"),
-                                                 F.lit(True).alias("_s")).distinct(), cfg)
-    prods = maybe_broadcast(product_master.select(F.trim("product_id").alias("product_id"),
-                                                  F.lit(True).alias("_p")).distinct(), cfg)
+    stores = store_master.select(F.trim("store_id").alias("store_id"),
+                                                 F.lit(True).alias("_s")).distinct()
+    prods = product_master.select(F.trim("product_id").alias("product_id"),
+                                                  F.lit(True).alias("_p")).distinct()
     rows = pos_lines.select(
         "_source_file_name",
         F.regexp_extract("_source_file_name", r"(\d{4}-\d{2}-\d{2})", 1).alias("_fd"),
@@ -221,7 +220,7 @@ def price_coverage_audit(products: DataFrame, price_versions: DataFrame, cfg: Co
         F.coalesce("overlaps", F.lit(0)).cast("long").alias("overlaps"),
         F.coalesce(covers, F.lit(False)).alias("covers_horizon"),
         F.col("longest_promo_days").cast("int").alias("longest_promo_days"),
-        (F.col("longest_promo_days") > cfg.max_promo_days).alias("promo_too_long"),
+        F.coalesce(F.col("longest_promo_days") > cfg.max_promo_days, F.lit(False)).alias("promo_too_long"),
     )
 
 
@@ -236,8 +235,11 @@ def price_interval_overlaps(price_versions: DataFrame) -> DataFrame:
 
 
 def table_digest(df: DataFrame) -> DataFrame:
-    """Order-independent content digest: row count and a sum of 64-bit row hashes."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    """Order-independent content digest: row count and a sum of 64-bit row hashes.
+
+    Hashing skips nulls, so each row's hash also covers which of its columns are null.
+    """
+    h = F.xxhash64(F.array(*[F.col(c).isNull() for c in df.columns]), *df.columns).cast("decimal(38,0)")
     return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(h), F.lit(0)).cast("decimal(38,0)").alias("digest"))
 
 
@@ -262,7 +264,7 @@ def table_digest_compare(left: DataFrame, right: DataFrame) -> DataFrame:
 def store_source_consistency(pos_lines: DataFrame, stores: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     lines = pos_lines.select(F.trim("store_id").alias("store_id"), F.trim("source_system").alias("source_system"),
                              F.trim("pos_terminal_id").alias("terminal"))
-    dim = maybe_broadcast(stores.select("store_id", F.col("source_system").alias("_src"), "terminal_count"), cfg)
+    dim = stores.select("store_id", F.col("source_system").alias("_src"), "terminal_count")
     j = lines.join(dim, on="store_id", how="inner")
     term_stores = (lines.filter(F.col("terminal").isNotNull()).select("terminal", "store_id").distinct()
                    .groupBy("terminal").agg(F.count(F.lit(1)).alias("_stores")))

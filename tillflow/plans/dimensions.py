@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.config import DEFAULT, Config
+from tillflow.functions.rules import codes
 from tillflow.functions.values import brand_alias, sha256_hex, sha256_of
 from tillflow.operators.intervals import overlap_flags
-from tillflow.operators.joins import left_join_nullable_key, maybe_broadcast
+from tillflow.operators.joins import left_join_nullable_key
 from tillflow.operators.scalars import stack_counts
 from tillflow.plans.bronze import accepted
 
@@ -71,7 +72,7 @@ def customer_conformance(bronze_customers: DataFrame, cfg: Config = DEFAULT) ->
         acc.filter(F.col("loyalty_card_id").isNotNull())
         .groupBy("loyalty_card_id").agg(F.count_distinct("customer_id").alias("card_customers"))
     )
-    rows = left_join_nullable_key(acc, card_owners, "loyalty_card_id", cfg)
+    rows = left_join_nullable_key(acc, card_owners, "loyalty_card_id", "customer_id")
     age = F.col("age")
     hashed = rows.withColumn("profile_hash", sha256_of(*[F.col(a) for a in CUSTOMER_ATTRS]))
     return hashed.groupBy("customer_id").agg(
@@ -176,49 +177,34 @@ def price_versions_deduplicated(bronze_prices: DataFrame) -> DataFrame:
     )
 
 
+#: Catalogue attributes that a price version repeats, and the code of a version that disagrees.
+CATALOGUE_COPIES = {
+    "product_name": "PRODUCT_NAME_MISMATCH", "category": "CATEGORY_MISMATCH", "subcategory": "SUBCATEGORY_MISMATCH",
+    "default_brand": "BRAND_MISMATCH", "unit": "UNIT_MISMATCH", "vat_rate": "VAT_RATE_MISMATCH",
+}
+
+
 def price_versions_classified(dedup: DataFrame, products: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """Every deduplicated version with overlap and gap flags, catalogue comparison and reasons."""
-    flagged = overlap_flags(dedup, "product_id", "effective_from", "effective_to",
-                            tie=["effective_price_eur", "price_version_sk"], name="has_overlap")
-    w = Window.partitionBy("product_id").orderBy("effective_from", "effective_to", "effective_price_eur",
-                                                 "price_version_sk")
-    flagged = flagged.withColumn(
-        "has_gap_before",
-        F.coalesce(F.col("effective_from") > F.date_add(F.lag("effective_to").over(w), 1), F.lit(False)),
-    )
-    dim = maybe_broadcast(products.select(
-        "product_id", F.col("product_sk"),
-        F.col("product_name").alias("_m_name"), F.col("category").alias("_m_category"),
-        F.col("subcategory").alias("_m_subcategory"), F.col("default_brand").alias("_m_brand"),
-        F.col("unit").alias("_m_unit"), F.col("vat_rate").alias("_m_vat"),
-    ), cfg)
-    j = flagged.join(dim, on="product_id", how="left")
-    known = F.col("product_sk").isNotNull()
-    c = F.col
-    mismatch_rules = [
-        ("PRODUCT_NAME_MISMATCH", c("product_name") != c("_m_name")),
-        ("CATEGORY_MISMATCH", c("category") != c("_m_category")),
-        ("SUBCATEGORY_MISMATCH", c("subcategory") != c("_m_subcategory")),
-        ("BRAND_MISMATCH", brand_alias(c("default_brand"), cfg) != c("_m_brand")),
-        ("UNIT_MISMATCH", c("unit") != c("_m_unit")),
-        ("VAT_RATE_MISMATCH", c("vat_rate") != c("_m_vat")),
-    ]
-    reasons = F.concat_ws(
-        "|",
-        F.when(c("duplicate_count") > 1, F.lit("EXACT_DUPLICATE_SCD2_ROW")),
-        F.when(c("has_overlap"), F.lit("OVERLAPPING_SCD2_INTERVAL")),
-        F.when(c("has_gap_before"), F.lit("SCD2_GAP_BEFORE_INTERVAL")),
-        F.when(~known, F.lit("PRODUCT_NOT_IN_CURRENT_MASTER")),
-        *[F.when(known & pred, F.lit(code)) for code, pred in mismatch_rules],
-    )
-    untrusted = c("has_overlap") | ~known
-    for _, pred in mismatch_rules:
-        untrusted = untrusted | F.coalesce(known & pred, F.lit(False))
-    return (
-        j.withColumn("review_reasons", reasons)
-        .withColumn("is_trusted", ~untrusted)
-        .drop("_m_name", "_m_category", "_m_subcategory", "_m_brand", "_m_unit", "_m_vat")
-    )
+    """Every version with its overlaps, the gap before it, and where it disagrees with the catalogue.
+
+    A value that only one side has is a disagreement. Repeats and gaps are reported but trusted.
+    """
+    timeline = Window.partitionBy("product_id").orderBy("effective_from", "effective_to", "effective_price_eur",
+                                                        "price_version_sk")
+    days_uncovered = F.datediff("effective_from", F.lag("effective_to").over(timeline)) - 1
+    versions = overlap_flags(dedup, "product_id", "effective_from", "effective_to",
+                             tie=["effective_price_eur", "price_version_sk"], name="has_overlap"
+                             ).withColumn("has_gap_before", F.coalesce(days_uncovered > 0, F.lit(False)))
+    catalogue = products.select("product_id", "product_sk", F.struct(*CATALOGUE_COPIES).alias("listed"))
+    compared = versions.join(catalogue, "product_id", "left")
+    own = {a: brand_alias(F.col(a), cfg) if a == "default_brand" else F.col(a) for a in CATALOGUE_COPIES}
+    barred = [("OVERLAPPING_SCD2_INTERVAL", F.col("has_overlap")),
+              ("PRODUCT_NOT_IN_CURRENT_MASTER", F.col("listed").isNull())]
+    barred += [(code, F.col("listed").isNotNull() & ~own[a].eqNullSafe(F.col(f"listed.{a}")))
+               for a, code in CATALOGUE_COPIES.items()]
+    noted = [("EXACT_DUPLICATE_SCD2_ROW", F.col("duplicate_count") > 1),
+             ("SCD2_GAP_BEFORE_INTERVAL", F.col("has_gap_before"))]
+    return compared.withColumns({"is_trusted": codes(barred) == "", "review_reasons": codes(noted + barred)}).drop("listed")
 
 
 def price_history_trusted(classified: DataFrame) -> DataFrame:
@@ -258,7 +244,7 @@ def terminal_profile(bronze_sales: DataFrame, stores: DataFrame, cfg: Config = D
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
-    known_store = maybe_broadcast(stores.select("store_id", F.lit(True).alias("_store_known")), cfg)
+    known_store = stores.select("store_id", F.lit(True).alias("_store_known"))
     g = g.join(known_store, on="store_id", how="left")
     c = F.col
     type_conflict = c("_min_type") != c("_max_type")

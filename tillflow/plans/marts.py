@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillflow.config import DEFAULT, Config
 from tillflow.functions.values import pct
-from tillflow.operators.joins import maybe_broadcast
 from tillflow.operators.ranking import global_row_number
 
 M20 = "decimal(20,2)"
@@ -311,7 +310,7 @@ def customer_ltv(customers: DataFrame, baskets: DataFrame, fact_returns: DataFra
 
 def return_analysis(fact_returns: DataFrame, products: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     c = F.col
-    j = fact_returns.join(maybe_broadcast(products.select("product_id"), cfg), on="product_id", how="inner")
+    j = fact_returns.join(products.select("product_id"), on="product_id", how="inner")
     g = j.groupBy("product_id", "reason_code").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("return_quantity").cast("long").alias("units"),
@@ -342,7 +341,7 @@ def return_analysis(fact_returns: DataFrame, products: DataFrame, cfg: Config =
 
 def hourly_traffic(baskets: DataFrame, stores: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     c = F.col
-    sizes = maybe_broadcast(stores.select("store_id", F.col("size_class").alias("store_size_class_dim")), cfg)
+    sizes = stores.select("store_id", F.col("size_class").alias("store_size_class_dim"))
     j = baskets.join(sizes, on="store_id", how="left")
     g = j.groupBy("order_hour", "weekday_number", F.col("store_size_class_dim").alias("store_size_class")).agg(
         F.count(F.lit(1)).alias("baskets"),

@@ -169,7 +169,7 @@ class Medallion:
     @cached_property
     def flagged_survivors(self) -> DataFrame:
         return S.with_conflict_flags(self.sales_survivors, self.transaction_conflicts, self.basket_conflicts,
-                                     self.basket_product_conflicts, self.cfg)
+                                     self.basket_product_conflicts)
 
     @cached_property
     def price_segments(self) -> DataFrame:
@@ -188,7 +188,7 @@ class Medallion:
     @cached_property
     def voids_classified(self) -> DataFrame:
         return self._keep("voids_classified", S.classify_voids(
-            self.flagged_survivors, self.stores, self.customers, self.products, self.terminals, self.cfg))
+            self.flagged_survivors, self.stores, self.customers, self.products, self.terminals))
 
     def sales_reconciliation(self) -> DataFrame:
         return S.routing_reconciliation(B.accepted(self.bronze_sales), self.sales_routed, self.sales_classified,
