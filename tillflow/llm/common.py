@@ -49,7 +49,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 class WordHashes(dict):
     """64-bit hashes of words (bytes), remembered up to a fixed number of distinct words."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 100_000):
         super().__init__()
         self.limit = limit
 
@@ -71,11 +71,14 @@ def words_of(text: str) -> list[bytes]:
 
 
 def rows(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple]:
+    """Rows as tuples; few of them are Python objects at a time."""
     for batch in batches:
-        yield from zip(*(batch.column(n).to_pylist() for n in names))
+        for i in range(0, len(batch), 500):
+            piece = batch.slice(i, 500)
+            yield from zip(*(piece.column(n).to_pylist() for n in names))
 
 
-def record_batches(records: Iterator[tuple], schema: pa.Schema, size: int = 2000) -> Iterator[pa.RecordBatch]:
+def record_batches(records: Iterator[tuple], schema: pa.Schema, size: int = 500) -> Iterator[pa.RecordBatch]:
     """Packs tuples into record batches of bounded length."""
     held: list[tuple] = []
 
@@ -92,9 +95,12 @@ def record_batches(records: Iterator[tuple], schema: pa.Schema, size: int = 2000
         yield pack()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def bpe(path: str):
-    """The byte-level BPE encoder of a rank file, and the number of bytes of each token id."""
+    """The byte-level BPE encoder of a rank file, and the number of bytes of each token id.
+
+    Tasks call bpe.cache_clear() at their end, so that workers kept for other work don't hold it.
+    """
     import tiktoken
 
     with open(path, "rb") as f:

@@ -84,6 +84,7 @@ def token_pieces(docs: DataFrame, ranks: str, capacity: int, keep_ids: bool = Tr
                     yield row_id, doc_id, piece, start, end - start, zlib.crc32(data), data if keep_ids else None
 
         yield from record_batches(records(), SCHEMA)
+        bpe.cache_clear()
 
     numbered = texts_of(docs).withColumn("row_id", F.monotonically_increasing_id())
     return numbered.mapInArrow(cut, "row_id long, doc_id long, piece int, start long, length long, ids_crc32 long,"

@@ -79,5 +79,6 @@ def token_counts(docs: DataFrame, ranks: str) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from record_batches(((doc_id, len(text.encode()), count_tokens(text, ranks))
                                    for doc_id, text in rows(batches, "doc_id", "text")), SCHEMA)
+        bpe.cache_clear()
 
     return texts_of(docs).mapInArrow(counted, "doc_id long, n_bytes long, n_tokens long")
