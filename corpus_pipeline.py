@@ -10,33 +10,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import mixing, near_duplicates, packing, quality, secrets
-from tillflow.llm.common import default_ranks, scratch
+from tillflow.llm.common import default_ranks, hand_over_in_small_batches, scratch
 from tillflow.llm.jobs import documents
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that fail the rules on their text, or have weak signs and a bad source."""
+    hand_over_in_small_batches(spark)
     return quality.good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each class of near duplicates."""
+    hand_over_in_small_batches(spark)
     return near_duplicates.one_of_each(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces secrets in texts by marks; no document goes."""
+    hand_over_in_small_batches(spark)
     return docs.withColumn("text", secrets.redacted(F.col("text"))).withColumn(
         "n_chars", F.char_length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes words of each source up to its target; texts may be taken in part, or twice."""
+    hand_over_in_small_batches(spark)
     return mixing.mixed_texts(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Lays the documents' tokens into sequences of 2,048."""
+    hand_over_in_small_batches(spark)
     return packing.packed_documents(docs, default_ranks(), 2048)
 
 

@@ -30,6 +30,15 @@ def texts_of(docs: DataFrame, *more: str) -> DataFrame:
                        F.coalesce(F.col("text"), F.lit("")).alias("text"), *more)
 
 
+def hand_over_in_small_batches(spark: SparkSession) -> None:
+    """Sets how many texts a Python worker gets at a time: they are far longer than most rows.
+
+    Spark's own default would hold thousands of texts in memory several times over.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

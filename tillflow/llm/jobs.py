@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tillflow.llm import (language_model, mixing, near_duplicates, packing, phrases, quality, secrets, suffix_order,
                           suffix_trees, token_counts)
-from tillflow.llm.common import default_ranks, scratch
+from tillflow.llm.common import default_ranks, hand_over_in_small_batches, scratch
 
 #: Documents with more tokens than this don't fit a short training context.
 TOKEN_LIMIT = 512
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    hand_over_in_small_batches(spark)
     return spark.read.parquet(os.path.join(folder, "documents.parquet"))
 
 
