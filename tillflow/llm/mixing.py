@@ -125,8 +125,9 @@ def mixed(docs: DataFrame, volume: float = 1.5, most: float = 2.0, block: int =
               .withColumn("block", F.explode(F.expr(f"sequence(start div {block}, (start + size - 1) div {block})")))
               .withColumn("first_word", F.greatest(F.col("block") * block - F.col("start"), F.lit(0)))
               .withColumn("words", F.least((F.col("block") + 1) * block - F.col("start"), F.col("size")) - F.col("first_word")))
+    # Slots grow with the corpus, but Spark takes them to be as small as the plan they come from: no broadcast.
     taken = store.put("taken", pieces.select("row_id", "number", "block", "first_word", "words")
-                      .join(slots, ["number", "block"]).drop("number", "block"))
+                      .join(slots.hint("merge"), ["number", "block"]).drop("number", "block"))
     totals = taken.groupBy("row_id").agg(F.sum("words").alias("taken"))
     documents = named.join(totals, "row_id", "left").select(
         "row_id", "doc_id", "digest", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
