@@ -16,12 +16,14 @@ from tillflow.config import DEFAULT
 from tillflow.plans import audits as A
 from tillflow.plans import bronze as B
 from tillflow.plans import dimensions as D
+from tillflow.plans import insights as N
 from tillflow.plans import kpis as K
 from tillflow.plans import marts as M
 from tillflow.plans import quality as Q
 from tillflow.plans import reporting as V
 from tillflow.plans import returns as R
 from tillflow.plans import sales as S
+from tillflow.plans import set_aside as X
 from tillflow.plans.medallion import Medallion
 from tillflow.sources import landing as L
 from tillflow.sources.tables import checkpoint_root
@@ -289,6 +291,45 @@ def review_reason_histogram(spark, folder):
     })
 
 
+def set_aside_log(spark, folder):
+    return X.set_aside_log(_m(spark, folder))
+
+
+def sales_review(spark, folder):
+    return X.sales_review(_m(spark, folder).sales_classified)
+
+
+def return_review(spark, folder):
+    return X.return_review(_m(spark, folder).returns_classified)
+
+
+# Planning -----------------------------------------------------------------------------------
+
+def basket_affinity(spark, folder):
+    return N.basket_affinity(_m(spark, folder).fact_sales)
+
+
+def customer_cohort_retention(spark, folder):
+    return N.cohort_retention(_m(spark, folder).baskets)
+
+
+def promotion_uplift(spark, folder):
+    m = _m(spark, folder)
+    return N.promotion_uplift(m.fact_sales, m.prices)
+
+
+def demand_forecast(spark, folder):
+    return N.demand_forecast(_m(spark, folder).fact_sales)
+
+
+def incremental_refresh(spark, folder, first_drop_until="2024-12-31"):
+    """How sales files that arrived after the first drop changed the revenue of each order day."""
+    m = _m(spark, folder)
+    file_day = F.regexp_extract("_source_file_name", r"\d{4}-\d{2}-\d{2}", 0)
+    before = m.with_sales_landed((file_day != "") & (file_day <= first_drop_until))
+    return N.restated_days(before.fact_sales, m.fact_sales)
+
+
 # Gold ---------------------------------------------------------------------------------------
 
 def basket_analysis(spark, folder):
@@ -422,33 +463,30 @@ def reporting_builders(m: Medallion) -> dict:
 
 
 def publish_reporting_views(spark, folder):
-    return V.publish_views(spark, reporting_builders(_m(spark, folder)))
+    """Creates or replaces the reporting views, unless a quality gate fails."""
+    m = _m(spark, folder)
+    return V.publish_views(spark, reporting_builders(m)) if Q.gates_pass(Q.gates(m)) else V.withheld_views(spark)
 
 
 def reporting_validation(spark, folder):
     from tillflow.plans.validation import reporting_checks
     m = _m(spark, folder)
-    V.publish_views(spark, reporting_builders(m))
-    return reporting_checks(spark, m)
+    return reporting_checks({name: build() for name, build in reporting_builders(m).items()}, m)
 
 
 def medallion_refresh(spark, folder):
     """The whole refresh with both gates: Silver is checked before Gold is built, and Gold
-    before the reporting views are published. Returns the gate rows and published views."""
-    m = _m(spark, folder)
-    silver_gate = Q.gate(Q.silver_checks(m), "silver")
-    gold_gate = Q.gate(Q.gold_checks(m), "gold")
-    s = silver_gate.first()
-    g = gold_gate.first() if s["gate_status"] == "PASS" else None
-    published = 0
-    if g is not None and g["gate_status"] == "PASS":
-        published = V.publish_views(spark, reporting_builders(m)).filter(F.col("status") == "CREATED").count()
-    rows = [("silver", s["failed_critical"], s["failed_warning"], s["total_checks"], s["gate_status"]),
-            ("gold", g["failed_critical"] if g else None, g["failed_warning"] if g else None,
-             g["total_checks"] if g else None, g["gate_status"] if g else "NOT_RUN")]
-    out = spark.createDataFrame(rows, "layer string, failed_critical long, failed_warning long, total_checks long, "
-                                      "gate_status string")
-    return out.withColumn("published_views", F.lit(published))
+    before the reporting views are published. Later jobs of the application read its tables.
+    Returns the gate rows, how many views were published, and whether the run is valid: both
+    gates pass and so does every check of run_validation."""
+    m = Medallion.renewed(spark, folder)
+    gates, published, valid = Q.gates(m), 0, False
+    if Q.gates_pass(gates):
+        published = V.publish_views(spark, reporting_builders(m)).filter("status = 'CREATED'").count()
+        valid = Q.run_validation(m).filter("status = 'FAIL'").isEmpty()
+    out = spark.createDataFrame(gates, "layer string, failed_critical long, failed_warning long, total_checks long, "
+                                       "gate_status string")
+    return out.withColumns({"published_views": F.lit(published), "run_valid": F.lit(valid)})
 
 
 # Dashboard measures -------------------------------------------------------------------------

@@ -12,7 +12,7 @@ import os
 import threading
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.config import DEFAULT, Config
@@ -27,6 +27,10 @@ _RUNS: dict[tuple[str, str], "Medallion"] = {}
 _LOCK = threading.Lock()
 
 
+def _run_key(spark: SparkSession, folder: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, os.path.abspath(folder)
+
+
 class Medallion:
     def __init__(self, spark: SparkSession, folder: str, cfg: Config = DEFAULT, store: TableStore | None = None,
                  materialize: bool = True):
@@ -39,13 +43,28 @@ class Medallion:
     @classmethod
     def for_folder(cls, spark: SparkSession, folder: str, cfg: Config = DEFAULT) -> "Medallion":
         """One refresh per Spark application and landed folder; later jobs reuse its tables."""
-        key = (spark.sparkContext.applicationId, os.path.abspath(folder))
         with _LOCK:
-            run = _RUNS.get(key)
-            if run is None:
-                run = cls(spark, folder, cfg)
-                _RUNS[key] = run
-            return run
+            run = _RUNS.get(_run_key(spark, folder))
+        return run or cls.renewed(spark, folder, cfg)
+
+    @classmethod
+    def renewed(cls, spark: SparkSession, folder: str, cfg: Config = DEFAULT) -> "Medallion":
+        """A new refresh, which sees what has landed since the last one; later jobs read its tables."""
+        run = cls(spark, folder, cfg)
+        with _LOCK:
+            _RUNS[_run_key(spark, folder)] = run
+        return run
+
+    def with_sales_landed(self, landed: Column) -> "Medallion":
+        """The refresh as it was when only those sales files had arrived that `landed` accepts.
+
+        Lines stay typed as they are, and master tables are taken over; all that depends on lines is derived anew.
+        """
+        earlier = Medallion(self.spark, self.raw.folder, self.cfg)
+        earlier.bronze_sales = self.bronze_sales.filter(landed)
+        for name in ("store_conformance", "customer_conformance", "product_conformance", "price_classified", "price_segments"):
+            setattr(earlier, name, getattr(self, name))
+        return earlier
 
     def _keep(self, name: str, df: DataFrame, **kw) -> DataFrame:
         if self.materialize and self.store is not None:
@@ -64,19 +83,23 @@ class Medallion:
 
     @cached_property
     def bronze_stores(self) -> DataFrame:
-        return B.bronze_stores(self.raw.store_master, self.cfg)
+        return self._keep("bronze_stores", B.bronze_stores(self.raw.store_master, self.cfg),
+                          partition_by=["status"])
 
     @cached_property
     def bronze_customers(self) -> DataFrame:
-        return B.bronze_customers(self.raw.customer_master, self.cfg)
+        return self._keep("bronze_customers", B.bronze_customers(self.raw.customer_master, self.cfg),
+                          partition_by=["status"])
 
     @cached_property
     def bronze_products(self) -> DataFrame:
-        return B.bronze_products(self.raw.product_master, self.cfg)
+        return self._keep("bronze_products", B.bronze_products(self.raw.product_master, self.cfg),
+                          partition_by=["status"])
 
     @cached_property
     def bronze_prices(self) -> DataFrame:
-        return B.bronze_price_versions(self.raw.price_versions, self.cfg)
+        return self._keep("bronze_prices", B.bronze_price_versions(self.raw.price_versions, self.cfg),
+                          partition_by=["status"])
 
     def bronze_quality_summary(self) -> DataFrame:
         return B.quality_summary({

@@ -176,10 +176,12 @@ def gold_checks(m, cfg: Config = DEFAULT) -> DataFrame:
         ltv.agg(_dupes(ltv, "customer_id").alias("g_customer"),
                 F.count_if(c("top_1000_rank").isNotNull()).alias("top_rows"),
                 F.coalesce(F.max("top_1000_rank"), F.lit(0)).alias("top_max"),
+                F.least(F.count(F.lit(1)), F.lit(1000)).alias("top_due"),
+                F.count_if(c("lifetime_sales_eur") < 0).alias("neg_ltv"),
                 (F.count(F.lit(1)) - F.count_distinct("ltv_rank")).alias("rank_dupes")),
         bk.agg(_dupes(bk, "basket_id").alias("g_basket"),
                F.count_if((c("net_sales_eur") < 0) | (c("units") < 0) | (c("gross_sales_eur") < 0)
-                          | (c("discount_amount_eur") < 0)).alias("neg_values")),
+                          | (c("discount_amount_eur") < 0)).alias("neg_baskets")),
         ra.agg(_dupes(ra, "product_id", "reason_code").alias("g_return"),
                F.coalesce(F.sum("refund_amount_eur"), F.lit(0)).alias("ra_refunds"),
                F.coalesce(F.sum("units"), F.lit(0)).alias("ra_units")),
@@ -190,11 +192,16 @@ def gold_checks(m, cfg: Config = DEFAULT) -> DataFrame:
         rec_row,
         m.fact_sales.agg(F.coalesce(F.sum("net_sales_eur"), F.lit(0)).alias("gold_net")),
     ]
+    marts = {"daily": ds, "store": sp, "product": pp, "hourly": ht}
+    parts += [df.agg(F.count_if(c("net_sales_eur") < 0).alias(f"neg_{name}")) for name, df in marts.items()]
+    parts.append(ra.agg(F.count_if((c("refund_amount_eur") < 0) | (c("units") < 0)).alias("neg_returns")))
+    negative = [c(f"neg_{name}") for name in (*marts, "baskets", "ltv", "returns")]
     metrics = one_row(parts).withColumns({
+        "neg_values": sum(negative[1:], negative[0]),
         "product_refund_diff": F.abs(c("pp_refunds") - c("fr_refunds")),
         "reason_refund_diff": F.abs(c("ra_refunds") - c("fr_refunds")),
         "reason_unit_diff": F.abs(c("ra_units") - c("fr_units")),
-        "top_gap": F.abs(c("top_max") - c("top_rows")),
+        "top_gap": F.abs(c("top_max") - c("top_due")) + F.abs(c("top_rows") - c("top_due")),
     })
     tol = float(cfg.revenue_tolerance_eur)
     checks = [
@@ -219,8 +226,8 @@ def gold_checks(m, cfg: Config = DEFAULT) -> DataFrame:
               "Reason refunds equal trusted refunds"),
         Check("return_reason_unit_reconciliation", "CRITICAL", "reason_unit_diff", 0, "eq",
               "Reason units equal trusted units exactly"),
-        Check("gold_non_negative_values", "CRITICAL", "neg_values", 0, "eq", "Basket money and units are not negative"),
-        Check("customer_top_1000_rank", "CRITICAL", "top_gap", 0, "eq", "Top-1000 ranks run 1..k without gaps"),
+        Check("gold_non_negative_values", "CRITICAL", "neg_values", 0, "eq", "Money and units are negative in no mart"),
+        Check("customer_top_1000_rank", "CRITICAL", "top_gap", 0, "eq", "The first 1000 customers, or all if fewer, are ranked without gaps"),
         Check("customer_rank_unique", "CRITICAL", "rank_dupes", 0, "eq", "Customer ranks never tie"),
         Check("return_reason_shares", "WARNING", "bad_shares", 0, "eq", "Event shares per product sum to 100"),
         Check("gold_has_positive_sales", "WARNING", "gold_net", 0, "gt", "Gold has positive sales"),
@@ -241,15 +248,16 @@ def gate(checks: DataFrame, layer: str) -> DataFrame:
              F.when(c("failed_critical") == 0, "PASS").otherwise("FAIL").alias("gate_status"))
 
 
-class GateFailed(RuntimeError):
-    pass
+def gates(m) -> list[tuple]:
+    """Both gates as rows of gate(). Gold is neither built nor checked unless Silver passes."""
+    silver = tuple(gate(silver_checks(m), "silver").first())
+    if silver[-1] != "PASS":
+        return [silver, ("gold", None, None, None, "NOT_RUN")]
+    return [silver, tuple(gate(gold_checks(m), "gold").first())]
 
 
-def enforce(gate_row: DataFrame) -> None:
-    """Raises before a layer is published when its gate failed (one row reaches the driver)."""
-    row = gate_row.first()
-    if row is None or row["gate_status"] != "PASS":
-        raise GateFailed(f"quality gate failed: {row.asDict() if row else 'no checks'}")
+def gates_pass(rows: list[tuple]) -> bool:
+    return all(row[-1] == "PASS" for row in rows)
 
 
 def run_validation(m, expected_end_date: str = "2025-12-31") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Validation of the published reporting views against their sources.
+"""Validation of the reporting views against their sources.
 
 Every figure is an aggregate over a whole view or source table; the results are check rows
 (check_name, expected, actual, status), so nothing but those rows reaches the driver.
@@ -6,7 +6,7 @@ Every figure is an aggregate over a whole view or source table; the results are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.scalars import one_row, unpivot_rows
@@ -14,8 +14,8 @@ from tillflow.operators.scalars import one_row, unpivot_rows
 EXPECTED_CHECKS = 37
 
 
-def reporting_checks(spark: SparkSession, m, tolerance: float = 0.01) -> DataFrame:
-    v = spark.table
+def reporting_checks(views: dict[str, DataFrame], m, tolerance: float = 0.01) -> DataFrame:
+    v = views.__getitem__
     c = F.col
     cal = v("v_dim_date")
     metrics = one_row([

@@ -107,4 +107,6 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        # A partitioned table without rows has no file that tells its columns.
+        reader = self.spark.read.schema(df.schema) if partition_by else self.spark.read
+        return reader.parquet(self.path(name))
