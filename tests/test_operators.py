@@ -66,3 +66,10 @@ def test_global_row_number_matches_window(spark):
     j = got.join(want, "id")
     assert j.filter(F.col("rn") != F.col("rn2")).count() == 0
     assert j.count() == 500
+
+
+def test_a_null_in_a_longer_key_is_no_duplicate(spark):
+    from tillflow.plans.quality import _dupes
+
+    df = spark.createDataFrame([(1, None), (1, "L"), (2, None), (2, None)], "hour int, size string")
+    assert df.agg(_dupes(df, "hour", "size")).first()[0] == 1

@@ -57,7 +57,8 @@ def evaluate(metrics: DataFrame, checks: list[Check]) -> DataFrame:
 
 
 def _dupes(df: DataFrame, *keys: str) -> Column:
-    return F.count(F.lit(1)) - F.count_distinct(*keys)
+    """Rows beyond one for each key. A part of a longer key may be null; a key of one column may not."""
+    return F.count(F.lit(1)) - F.count_distinct(F.struct(*keys) if len(keys) > 1 else keys[0])
 
 
 def silver_checks(m, cfg: Config = DEFAULT) -> DataFrame:
