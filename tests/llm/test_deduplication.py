@@ -130,3 +130,23 @@ def test_odd_rows(odd, corpus):
     assert near_duplicates.duplicate_classes(none).count() == 0
     assert suffix_order.without_earlier_strings(none).count() == 0
     assert suffix_trees.without_repeated_sequences(none).count() == 0
+
+
+def test_chains_of_small_changes_stay_together(corpus, monkeypatch):
+    """Made-up texts, each close to the one before only, so most share keys with texts they aren't similar to."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4000)
+    words = [f"w{i}" for i in range(100)]
+    texts = []
+    for i in range(80):
+        words[(i * 7) % 100] = f"new{i}"
+        texts.append(" ".join(words))
+    found = near_duplicates.duplicate_classes(corpus([(i, t, "s") for i, t in enumerate(texts)])).collect()
+    assert {r.class_id for r in found} == {0}
+
+
+def test_bridges_connect_classes_once():
+    ones = np.ones(near_duplicates.COUNTERS, np.float32)
+    ids = np.arange(100, dtype=np.uint64)
+    sets = [(ids[a:a + 60], np.ones(60, np.int64)) for a in (0, 1, 2, 3, 40)]
+    pairs = near_duplicates.bridges(sets, [5, 5, 7, 8, 9], ones, 0.8)
+    assert len(pairs) == 2 and {i for p in pairs for i in p} <= {0, 1, 2, 3}

@@ -3,13 +3,13 @@
 Equal texts are first reduced to one. A shingle's weight is how often the text has it, less where a
 large part of all documents has it too (TF-IDF). Improved consistent weighted sampling draws shingles
 so that two texts draw the same one with a probability equal to their weighted Jaccard similarity;
-draws in groups (bands) form keys, and texts that share a key are candidates. Each candidate is
-compared with the first text of its key, and texts left without a partner with their neighbours in
-the key's order as well. A link needs a weighted Jaccard similarity of at least the threshold, computed from
-the whole texts. Linked texts form classes.
+draws in groups (bands) form keys, and texts that share a key are candidates. A link needs a weighted
+Jaccard similarity of at least the threshold, computed from the whole texts. Linked texts form classes.
 
-Rows of a frequent key are dealt out by range, so no key is one task's work, and the pairs compared
-grow with the rows. Document frequencies are counted in a table of fixed size: what other
+Each text is first compared with one text of each of its keys, which finds most of every class. Where a
+key's texts then still belong to several classes, all those of different classes are compared, so no
+link between texts that share a key is lost. Texts of a frequent key are dealt out in blocks of bounded
+size, and each task compares two blocks. Document frequencies are counted in a table of fixed size: what other
 shingles add by chance stays the same small share of all documents at any corpus size.
 
 Defined results: null and empty texts form one class; a text of fewer than five words is one shingle;
@@ -19,6 +19,8 @@ a class is named by its smallest doc_id (null only if it has no other); rows sta
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -26,11 +28,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.common import WordHashes, mix, scratch, shuffle_width, words_of
+from tillflow.llm.common import WordHashes, mix, rows, scratch, words_of
 from tillflow.sources.tables import TableStore
 
 SHINGLE = 5
 BANDS, ROWS = 8, 3
+#: Characters of a key's texts that are compared as one block.
+BLOCK = 2 << 20
 #: Counters of document frequencies, and the share of documents from which a shingle weighs less.
 COUNTERS, COMMON = 1 << 18, 0.1
 _rng = np.random.default_rng(5)
@@ -108,49 +112,6 @@ def _rarity(texts: DataFrame, total: int) -> np.ndarray:
     return np.minimum(idf, 1).astype(np.float32)
 
 
-def _candidates(keys: DataFrame, store: TableStore) -> DataFrame:
-    """Pairs of texts that share a key: (node, other, near), near if they are neighbours in its order."""
-    parts = shuffle_width(keys.sparkSession)
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compares each row with the first and the two last of its key in this task."""
-        first = last = None
-        key, run = None, []
-        for batch in batches:
-            out: list[tuple] = []
-            for k, node in zip(batch.column("key").to_pylist(), batch.column("node").to_pylist()):
-                first = first or (k, node)
-                if k != key:
-                    key, run = k, [node]
-                    leader = node
-                    continue
-                out.append((node, leader, False, None))
-                out += [(node, x, True, None) for x in run if x != leader]
-                run = [*run[-1:], node]
-            if len(batch):
-                last = (key, node)
-            yield _pairs(out)
-        if first:
-            yield _pairs([(first[1], None, None, first[0]), (None, last[1], None, last[0])])
-
-    ordered = keys.repartitionByRange(parts, "key", "order", "node").sortWithinPartitions("key", "order", "node")
-    ddl = "node string, other string, near boolean, edge long"
-    pairs = store.put("candidates", ordered.mapInArrow(pair, ddl).withColumn("part", F.spark_partition_id()))
-    # A key that continues in the next task: its first row there is compared with the last row before.
-    ends = pairs.filter("edge is not null").groupBy("edge").agg(  # at most two rows for each task
-        F.array_sort(F.collect_list(F.struct("part", "node", "other"))).alias("rows"))
-    joined = ends.filter("size(rows) > 1").select(F.explode(F.expr(
-        "flatten(transform(filter(rows, x -> x.node is not null), x -> transform(filter(rows, y -> y.other is not null"
-        " and y.part < x.part), y -> struct(x.node as node, y.other as other, false as near))))")).alias("p"))
-    return pairs.filter("edge is null").select("node", "other", "near").union(joined.select("p.*"))
-
-
-def _pairs(records: list[tuple]) -> pa.RecordBatch:
-    kinds = (("node", pa.string()), ("other", pa.string()), ("near", pa.bool_()), ("edge", pa.int64()))
-    columns = list(zip(*records)) or [()] * 4
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, (_, k) in zip(columns, kinds)], names=[n for n, _ in kinds])
-
-
 def _verified(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
     """The pairs whose whole texts are similar enough."""
 
@@ -167,6 +128,51 @@ def _verified(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, threshold:
             .select("node", "other", similar("left", "right").alias("similarity")).filter(F.col("similarity") >= threshold))
 
 
+def bridges(sets: list[tuple[np.ndarray, np.ndarray]], classes: list[int], rarity: np.ndarray,
+            threshold: float) -> list[tuple[int, int]]:
+    """Pairs of similar texts that connect different classes: no more than it takes to connect them."""
+    weight = np.concatenate([weights(*s, rarity) for s in sets])
+    found, code = np.unique(np.concatenate([s[0] for s in sets]), return_inverse=True)
+    starts = np.cumsum([0, *(len(s[0]) for s in sets)])
+    total = np.add.reduceat(weight, starts[:-1])
+    _, label, many = np.unique(classes, return_inverse=True, return_counts=True)
+    own, out = np.zeros(len(found), weight.dtype), []
+    for i in np.flatnonzero(label != many.argmax()).tolist():  # others meet the largest class this way too
+        a, b = starts[i], starts[i + 1]
+        own[code[a:b]] = weight[a:b]
+        both = np.add.reduceat(np.minimum(own[code], weight), starts[:-1])
+        own[code[a:b]] = 0
+        for j in np.flatnonzero(both >= threshold * (total[i] + total - both)).tolist():
+            if label[j] != label[i]:
+                out.append((i, j))
+                label[label == label[j]] = label[i]
+    return out
+
+
+def _links_across(members: DataFrame, roots: DataFrame, texts: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
+    """Links (node, other) between texts that share a key, but not yet a class."""
+    placed = (members.select("key", "node").join(roots, "node", "left").join(texts.select("node", "size"), "node")
+              .select("key", "node", "size", F.xxhash64(F.coalesce("root", "node")).alias("root")))
+    # Two texts of a key have been compared already.
+    several = (placed.groupBy("key").agg(F.count("*").alias("many"), F.min("root").alias("low"), F.max("root").alias("high"),
+                                         F.ceil(F.sum("size") / BLOCK).alias("blocks"))
+               .filter("many > 2 and low != high").select("key", F.greatest("blocks", F.lit(1)).alias("blocks")))
+    dealt = placed.join(several, "key").withColumn("own", F.expr("pmod(xxhash64(node), blocks)")).withColumn(
+        "with", F.explode(F.expr("filter(sequence(0L, blocks - 1), b -> b != own or blocks = 1)")))
+    dealt = dealt.select("key", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b"), "node", "root")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for _, group in groupby(rows(batches, "key", "a", "b", "node", "root", "text"), itemgetter(0, 1, 2)):
+            nodes, classes, sets = zip(*((r[3], r[4], shingles(r[5], hashes)) for r in group))
+            pairs = bridges(sets, classes, rarity, threshold)
+            yield pa.RecordBatch.from_pydict({"node": pa.array([nodes[i] for i, _ in pairs], pa.string()),
+                                              "other": pa.array([nodes[j] for _, j in pairs], pa.string())})
+
+    return (dealt.join(texts.select("node", "text"), "node").repartition("key", "a", "b")
+            .sortWithinPartitions("key", "a", "b").mapInArrow(compare, "node string, other string"))
+
+
 def components(links: DataFrame, store: TableStore) -> DataFrame:
     """node and the smallest node it is connected to, for every node of links (node, other)."""
     edges = store.put("links-0", links.select(F.greatest("node", "other").alias("u"), F.least("node", "other").alias("v"))
@@ -210,23 +216,18 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             band = np.arange(BANDS, dtype=np.uint64)
             yield pa.RecordBatch.from_pydict({
                 "node": pa.array(np.repeat(list(seen), BANDS) if seen else [], pa.string()),
-                "key": pa.array(mix(keys + band).ravel().view(np.int64)),
-                "order": pa.array(np.roll(keys, 1, axis=1).ravel().view(np.int64))})
-
-    keys = store.put("keys", texts.mapInArrow(keyed, "node string, key long, order long").distinct())
-    shared = keys.groupBy("key").count().filter("count > 1").select("key")
-    candidates = _candidates(keys.join(shared, "key"), store)
-    first = store.put("first", candidates.filter("not near").select("node", "other").distinct())
-    involved = candidates.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    read = store.put("texts", texts.join(involved, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
-    links = store.put("leading", _verified(first, read, rarity, threshold))
-    linked = links.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    alone = involved.join(linked, "node", "left_anti")
-    near = candidates.filter("near").select("node", "other").distinct()
-    left = near.join(alone, "node", "left_semi").union(
-        near.join(alone.withColumnRenamed("node", "other"), "other", "left_semi").select("node", "other")).distinct()
-    more = store.put("neighbours", _verified(left, read, rarity, threshold))
-    roots = components(links.union(more), store)
+                "key": pa.array(mix(keys + band).ravel().view(np.int64))})
+
+    keys = store.put("keys", texts.mapInArrow(keyed, "node string, key long").distinct())
+    shared = keys.groupBy("key").agg(F.count("*").alias("many"), F.min("node").alias("other")).filter("many > 1")
+    members = store.put("members", keys.join(shared.select("key", "other"), "key"))
+    read = texts.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    read = store.put("texts", read.withColumn("size", F.length("text").cast("long")))
+    first = members.filter("node != other").select("node", "other").distinct()
+    links = store.put("leading", _verified(first, read, rarity, threshold).select("node", "other"))
+    roots = components(links, store)
+    across = store.put("across", _links_across(members, roots, read, rarity, threshold))
+    roots = components(roots.withColumnRenamed("root", "other").union(across), scratch(spark))
     placed = rows_.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return placed.join(classes, "root").select("doc_id", "node", "root", "class_id", "class_size")
