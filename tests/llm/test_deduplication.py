@@ -105,6 +105,23 @@ def test_near_duplicates_match_all_pairs(corpus):
     assert near_duplicates.one_of_each(docs).count() == len(set(root))
 
 
+@pytest.mark.parametrize("exact", [True, False])
+def test_large_groups_of_copies_keep_their_near_copies(corpus, exact):
+    """Made-up texts: a third of the rows are copies of one text, equal or with a word changed in each."""
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(300)]
+
+    def changed(*places):
+        return " ".join("new%d" % rng.randrange(10**9) if i in places else w for i, w in enumerate(words))
+
+    texts = [changed() if exact else changed(rng.randrange(300)) for _ in range(100)]
+    texts += [changed(*range(10, 10 + 6 * n, 6)) for n in (5, 5, 5, 5)]  # similar by 0.84 to the unchanged text
+    texts += [" ".join(f"v{rng.randrange(10**6)}" for _ in range(100)) for _ in range(200)]
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(corpus([(i, t, "s") for i, t in enumerate(texts)])).collect()}
+    assert {found[i] for i in range(104)} == {0}
+    assert all(found[i] == i for i in range(104, 304))
+
+
 def test_weighted_sampling_follows_similarity():
     rng = np.random.default_rng(1)
     ids = np.unique(rng.integers(0, 2**63, 400, np.uint64))

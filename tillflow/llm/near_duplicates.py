@@ -1,7 +1,8 @@
 """Near duplicates by weighted minhash over five-word shingles.
 
-Equal texts are first reduced to one. A shingle's weight is how often the text has it, less where a
-large part of all documents has it too (TF-IDF). Improved consistent weighted sampling draws shingles
+A shingle's weight is how often the text has it, less where a large part of all documents has it too
+(TF-IDF). Documents are counted after copies are merged, so copies don't lower the weight of their own
+text: equal texts count as one, and a text that draws mostly the same shingles as another isn't counted. Improved consistent weighted sampling draws shingles
 so that two texts draw the same one with a probability equal to their weighted Jaccard similarity;
 draws in groups (bands) form keys, and texts that share a key are candidates. A link needs a weighted
 Jaccard similarity of at least the threshold, computed from the whole texts. Linked texts form classes.
@@ -28,7 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.common import WordHashes, mix, rows, scratch, words_of
+from tillflow.llm.arrays import SortedArrays, part_of
+from tillflow.llm.common import WordHashes, mix, rows, scratch, shuffle_width, words_of
 from tillflow.sources.tables import TableStore
 
 SHINGLE = 5
@@ -37,6 +39,8 @@ BANDS, ROWS = 8, 3
 BLOCK = 2 << 20
 #: Counters of document frequencies, and the share of documents from which a shingle weighs less.
 COUNTERS, COMMON = 1 << 18, 0.1
+#: Share of equal draws from which a text counts as a copy when documents are counted.
+ALIKE = 0.6
 _rng = np.random.default_rng(5)
 _DRAWS = BANDS * ROWS
 #: Random numbers that shingles look up by parts of their hash: two gamma(2, 1) and one uniform.
@@ -68,30 +72,105 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / (x.sum() + y.sum() - shared))
 
 
-def band_keys(ids: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Keys of the bands: consistent weighted samples of the shingles."""
+def draws(ids: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Consistent weighted samples of the shingles."""
     x = ids * _FACTORS
     r, beta = _R[x >> np.uint64(52)], _BETA[(x >> np.uint64(40)) & np.uint64(4095)]
     t = np.floor(np.log(weight).astype(np.float32) / r + beta)
     score = _C[(x >> np.uint64(28)) & np.uint64(4095)] - r * (t - beta + 1)
     at = score.argmin(axis=1)
-    drawn = mix(ids[at] + t[np.arange(_DRAWS), at].astype(np.int64).astype(np.uint64) * np.uint64(7919))
-    keys = np.zeros(BANDS, np.uint64)
+    return mix(ids[at] + t[np.arange(_DRAWS), at].astype(np.int64).astype(np.uint64) * np.uint64(7919))
+
+
+def keys_of(drawn: np.ndarray) -> np.ndarray:
+    """Keys of the bands, for the draws of one text or (along the last axis) of several."""
+    keys = np.zeros((*drawn.shape[:-1], BANDS), np.uint64)
     for k in range(ROWS):
-        keys = mix(keys * np.uint64(31) + drawn[k::ROWS])
+        keys = mix(keys * np.uint64(31) + drawn[..., k::ROWS])
     return keys
 
 
-def _rarity(texts: DataFrame, total: int) -> np.ndarray:
-    """Weight of a shingle by its counter: 1, or less if more than a COMMON share of texts has it."""
+def band_keys(ids: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    return keys_of(draws(ids, weight))
+
+
+def _members(texts: DataFrame, rarity: np.ndarray, store: TableStore, name: str) -> DataFrame:
+    """Texts (node) by each key they share, with one text of the key (other) and a byte of each draw of both."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            nodes, seen = batch.column("node").to_pylist(), {}
+            for node, text in zip(nodes, batch.column("text").to_pylist()):
+                if node not in seen:
+                    ids, counts = shingles(text, hashes)
+                    seen[node] = draws(ids, weights(ids, counts, rarity))
+            drawn = np.array(list(seen.values()), np.uint64).reshape(-1, _DRAWS)
+            keys = mix(keys_of(drawn) + np.arange(BANDS, dtype=np.uint64))
+            short = [d.tobytes() for d in drawn.astype(np.uint8) for _ in range(BANDS)]
+            yield pa.RecordBatch.from_pydict({
+                "node": pa.array(np.repeat(list(seen), BANDS) if seen else [], pa.string()),
+                "key": pa.array(keys.ravel().view(np.int64)), "drawn": pa.array(short, pa.binary())})
+
+    keys = store.put(f"{name}-keys", texts.mapInArrow(keyed, "node string, key long, drawn binary").distinct())
+    shared = keys.groupBy("key").agg(F.count("*").alias("many"), F.min(F.struct("node", "drawn")).alias("lead")).filter("many > 1")
+    shared = shared.select("key", F.col("lead.node").alias("other"), F.col("lead.drawn").alias("other_drawn"))
+    return store.put(f"{name}-members", keys.join(shared, "key"))
+
+
+def _standing(rows_: DataFrame, members: DataFrame, store: TableStore) -> tuple[SortedArrays, int]:
+    """How many rows share the count of one document, 0 for near copies of another text; and the number of documents.
+
+    The arrays leave out texts that stand for themselves.
+    """
+
+    @F.pandas_udf("double")
+    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+        left, right = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, _DRAWS) for x in (a, b))
+        return pd.Series((left == right).mean(axis=1))
+
+    near = (members.filter("node != other").filter(alike("drawn", "other_drawn") >= ALIKE)
+            .select("node", F.lit(0).cast("long").alias("near")).distinct())
+    counted = store.put("standing", rows_.groupBy("node").agg(F.count("*").alias("many")).join(near, "node", "left")
+                        .select("node", F.coalesce("near", "many").alias("many")))
+    parts = shuffle_width(rows_.sparkSession)
+    arrays = SortedArrays.within(store, parts)
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, many = [], []
+        for batch in batches:
+            nodes.append(_numbers(batch.column("node").to_pylist()))
+            many.append(batch.column("many").to_numpy())
+        if nodes:
+            keys, many = np.concatenate(nodes), np.concatenate(many)
+            part, order = part_of(keys, parts), np.argsort(keys)
+            for p in np.unique(part).tolist():
+                own = order[part[order] == p]
+                arrays.save("text", p, keys[own], many=many[own])
+            yield pa.RecordBatch.from_pydict({"texts": [len(keys)]})
+
+    part = F.shiftright(F.conv(F.substring("node", 1, 8), 16, 10).cast("long") * parts, 32).cast("int")
+    store.put("saved", counted.filter("many != 1").repartitionById(parts, part).mapInArrow(save, "texts long"))
+    return arrays, counted.filter("many > 0").count()
+
+
+def _numbers(nodes: list[str]) -> np.ndarray:
+    return np.fromiter((int(n[:16], 16) for n in nodes), np.uint64, len(nodes))
+
+
+def _rarity(texts: DataFrame, standing: SortedArrays, total: int) -> np.ndarray:
+    """Weight of a shingle by its counter: 1, or less if more than a COMMON share of documents has it."""
     slices = 16
     width = COUNTERS // slices
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen = WordHashes(), np.zeros(COUNTERS, np.int64)
+        hashes, seen = WordHashes(), np.zeros(COUNTERS)
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                np.add.at(seen, (shingles(text, hashes)[0] >> np.uint64(46)).astype(np.int64), 1)
+            nodes = _numbers(batch.column("node").to_pylist())
+            there, many = standing.find("text", nodes, part_of(nodes, standing.parts), "many")
+            many[~there] = 1
+            for i in np.flatnonzero(many).tolist():
+                np.add.at(seen, (shingles(batch.column("text")[i].as_py(), hashes)[0] >> np.uint64(46)).astype(np.int64), 1 / many[i])
         yield pa.RecordBatch.from_pydict({"slice": pa.array(range(slices), pa.int32()),
                                           "counts": [seen[i * width:(i + 1) * width].tobytes() for i in range(slices)]})
 
@@ -99,15 +178,15 @@ def _rarity(texts: DataFrame, total: int) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, counts in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist()):
-                sums[i] = sums.get(i, 0) + np.frombuffer(counts, np.int64)
+                sums[i] = sums.get(i, 0) + np.frombuffer(counts)
         yield pa.RecordBatch.from_pydict({"slice": pa.array(list(sums), pa.int32()),
                                           "counts": pa.array([v.tobytes() for v in sums.values()], pa.binary())})
 
     ddl = "slice int, counts binary"
-    found = texts.select("text").mapInArrow(count, ddl).repartitionById(slices, F.col("slice")).mapInArrow(add, ddl)
-    frequency = np.zeros(COUNTERS, np.int64)
+    found = texts.mapInArrow(count, ddl).repartitionById(slices, F.col("slice")).mapInArrow(add, ddl)
+    frequency = np.zeros(COUNTERS)
     for i, counts in found.collect():  # one table of fixed size
-        frequency[i * width:(i + 1) * width] = np.frombuffer(counts, np.int64)
+        frequency[i * width:(i + 1) * width] = np.frombuffer(counts)
     idf = np.log1p(total / np.maximum(frequency, 1)) / np.log1p(1 / COMMON)
     return np.minimum(idf, 1).astype(np.float32)
 
@@ -202,25 +281,11 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     named = named.withColumn("node", F.md5("text"))
     rows_ = store.put("rows", named.select("doc_id", "node"))
     texts = named.select("node", "text")
-    rarity = _rarity(texts, rows_.count())
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            nodes, seen = batch.column("node").to_pylist(), {}
-            for node, text in zip(nodes, batch.column("text").to_pylist()):
-                if node not in seen:
-                    ids, counts = shingles(text, hashes)
-                    seen[node] = band_keys(ids, weights(ids, counts, rarity))
-            keys = np.array(list(seen.values()), np.uint64).reshape(-1, BANDS)
-            band = np.arange(BANDS, dtype=np.uint64)
-            yield pa.RecordBatch.from_pydict({
-                "node": pa.array(np.repeat(list(seen), BANDS) if seen else [], pa.string()),
-                "key": pa.array(mix(keys + band).ravel().view(np.int64))})
-
-    keys = store.put("keys", texts.mapInArrow(keyed, "node string, key long").distinct())
-    shared = keys.groupBy("key").agg(F.count("*").alias("many"), F.min("node").alias("other")).filter("many > 1")
-    members = store.put("members", keys.join(shared.select("key", "other"), "key"))
+    plain = np.ones(COUNTERS, np.float32)
+    members = _members(texts, plain, store, "plain")
+    rarity = _rarity(texts, *_standing(rows_, members, store))
+    if (rarity != plain).any():  # otherwise all keys would be the same again
+        members = _members(texts, rarity, store, "weighted")
     read = texts.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
     read = store.put("texts", read.withColumn("size", F.length("text").cast("long")))
     first = members.filter("node != other").select("node", "other").distinct()
