@@ -3,7 +3,8 @@
 Three patterns find what has a known form. Beyond them, long runs of key-like characters are
 candidates: a window slides over each, its character counts are updated by the one that enters and
 the one that leaves, and where the Shannon entropy exceeds the class's threshold the window is part
-of a secret. Identifiers that only look random (allow-list) are left out; the patterns' finds stay.
+of a secret. Each alphabet has its own threshold, as random strings of few different characters reach
+less. What is found but only looks random (allow-list) is left out; the patterns' finds stay.
 
 Defined results: a null or empty text has no secrets. Positions are code points, ends exclusive.
 """
@@ -23,11 +24,19 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Character class, window length, and the entropy in bits from which a window counts.
-CLASSES = ((re.compile(r"[0-9A-F]{24,}"), 24, 3.0), (re.compile(r"[A-Za-z0-9+/_=-]{24,}"), 24, 4.0))
+#: Where any class can have a candidate.
+RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Character class, window length, and the entropy in bits from which a window counts. At 16 characters
+#: 99.5 % of random strings of the class reach it.
+CLASSES = ((re.compile(r"[A-Za-z0-9+/_=-]{24,}"), 24, 4.0), (re.compile(r"[A-Za-z0-9+/_-]{24,}"), 24, 4.0),
+           (re.compile(r"[0-9A-F]{24,}"), 24, 3.0), (re.compile(r"[A-Za-z0-9]{16,}"), 16, 3.28),
+           (re.compile(r"[a-z0-9]{16,}"), 16, 3.08), (re.compile(r"[A-Z0-9]{16,}"), 16, 3.02),
+           (re.compile(r"[0-9a-f]{16,}|[0-9A-F]{16,}"), 16, 2.61))
 #: Identifiers and placeholders that are no secrets.
-ALLOWED = re.compile(r"[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}|\d+|.*(example|placeholder|xxxx|https?).*",
-                     re.IGNORECASE)
+ALLOWED = re.compile(r"\d+|.*(example|placeholder|xxxx|https?).*", re.IGNORECASE)
+UUID = re.compile(r"(?<![0-9a-z])[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}(?![0-9a-z])", re.IGNORECASE)
+#: Names with a number at the end, which short windows can't tell from keys by their entropy.
+NUMBERED = re.compile(r"[A-Za-z]+\d+")
 _BITS = [0.0] + [n * math.log2(n) for n in range(1, 65)]
 
 
@@ -62,16 +71,26 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = sorted((a, b) for a, _, b in found)
     random: list[tuple[int, int]] = []
-    for pattern, window, threshold in CLASSES:
-        for m in pattern.finditer(text):
-            run = m[0]
-            if run.isalpha() or not any(c.isdigit() for c in run) or ALLOWED.fullmatch(run):
-                continue
-            for a, b in random_spans(run, window, threshold):
-                a, b = a + m.start(), b + m.start()
-                if not any(x <= a and b <= y for x, y in known + random):
-                    random.append((a, b))
-    return sorted(found + [(a, 3, b) for a, b in random])
+    for candidate in RUN.finditer(text):
+        if not any(c.isdigit() for c in candidate[0]):
+            continue
+        ids = [m.span() for m in UUID.finditer(text, *candidate.span())]
+        for pattern, window, threshold in CLASSES:
+            for m in pattern.finditer(text, *candidate.span()):
+                for a, b in random_spans(m[0], window, threshold):
+                    span = m[0][a:b]
+                    a, b = a + m.start(), b + m.start()
+                    if (any(c.isdigit() for c in span) and not ALLOWED.fullmatch(span)
+                            and not (window < 24 and NUMBERED.fullmatch(span))
+                            and not any(x <= a and b <= y for x, y in known + ids)):
+                        random.append((a, b))
+    merged: list[tuple[int, int]] = []
+    for a, b in sorted(random):
+        if merged and a < merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(b, merged[-1][1]))
+        else:
+            merged.append((a, b))
+    return sorted(found + [(a, 3, b) for a, b in merged])
 
 
 def redact(text: str, spans: list[tuple[int, int, int]]) -> str:
