@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import (language_model, mixing, near_duplicates, packing, phrases, quality, secrets, suffix_order,
-                          suffix_trees, token_counts)
+from tillflow.llm import (filter_audit, language_model, mixing, near_duplicates, packing, phrases, quality, secrets,
+                          suffix_order, suffix_trees, token_counts)
 from tillflow.llm.common import default_ranks, hand_over_in_small_batches, scratch
 
 #: Documents with more tokens than this don't fit a short training context.
@@ -95,3 +95,9 @@ def texts_without_repeated_passages(spark: SparkSession, folder: str) -> DataFra
     """How much of each document repeats 35 words that stand elsewhere too, and a digest of the rest."""
     kept = suffix_trees.without_repeated_sequences(documents(spark, folder))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language in every order, and the fair share of each."""
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
+    return filter_audit.filter_audit(documents(spark, folder), labels, "lang")
