@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import (filter_audit, language_model, mixing, near_duplicates, packing, phrases, quality, secrets,
-                          suffix_order, suffix_trees, token_counts)
+                          suffix_order, suffix_trees, token_counts, window_filling)
 from tillflow.llm.common import default_ranks, hand_over_in_small_batches, scratch
 
 #: Documents with more tokens than this don't fit a short training context.
@@ -97,6 +97,12 @@ def texts_without_repeated_passages(spark: SparkSession, folder: str) -> DataFra
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def filled_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of training windows of 4,096 tokens without padding, with checksums of their ids."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return window_filling.filled_windows(documents(spark, folder), vocabulary, 4096, end=2, keep_ids=False)
+
+
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five filters remove from each language in every order, and the fair share of each."""
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
