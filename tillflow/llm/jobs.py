@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import (filter_audit, language_model, mixing, near_duplicates, packing, phrases, quality, secrets,
-                          suffix_order, suffix_trees, token_counts, window_filling)
+                          spellings, suffix_order, suffix_trees, token_counts, window_filling)
 from tillflow.llm.common import default_ranks, hand_over_in_small_batches, scratch
 
 #: Documents with more tokens than this don't fit a short training context.
@@ -103,6 +103,11 @@ def filled_windows(spark: SparkSession, folder: str) -> DataFrame:
     return window_filling.filled_windows(documents(spark, folder), vocabulary, 4096, end=2, keep_ids=False)
 
 
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The vocabulary of all documents with neighbouring spellings and the form that each word follows."""
+    return spellings.spelling_variants(documents(spark, folder)).select("word", "form", "root", "n", "n_near", "form_n")
+
+
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five filters remove from each language in every order, and the fair share of each."""
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
