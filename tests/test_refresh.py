@@ -40,6 +40,3 @@ def test_logs_match_the_reconciliations(spark, data_dir):
     for job, rows in ((jobs.sales_review, sales.sale_review_rows), (jobs.return_review, returns.review_rows)):
         review = job(spark, folder)
         assert review.count() == rows == review.filter("review_reasons <> ''").count()
-    days = jobs.incremental_refresh(spark, folder)
-    assert days.filter("lines_after <> lines_before + added_lines - withdrawn_lines").count() == 0
-    assert days.agg({"lines_after": "sum"}).first()[0] == sales.sale_rows

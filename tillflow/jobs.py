@@ -117,7 +117,7 @@ def _stream_folder(spark, folder, name: str) -> str:
 
 def _stream_bronze(spark, folder, kind: str, table: str, columns: list[str]) -> DataFrame:
     out_root = _stream_folder(spark, folder, kind)
-    I.start_bronze_ingest(spark, os.path.join(folder, f"{table}.parquet"), out_root, kind=kind).awaitTermination()
+    I.ingest(spark, os.path.join(folder, f"{table}.parquet"), out_root, kind)
     return I.read_bronze_output(spark, out_root).select(*columns)
 
 
@@ -322,14 +322,6 @@ def demand_forecast(spark, folder):
     return N.demand_forecast(_m(spark, folder).fact_sales)
 
 
-def incremental_refresh(spark, folder, first_drop_until="2024-12-31"):
-    """How sales files that arrived after the first drop changed the revenue of each order day."""
-    m = _m(spark, folder)
-    file_day = F.regexp_extract("_source_file_name", r"\d{4}-\d{2}-\d{2}", 0)
-    before = m.with_sales_landed((file_day != "") & (file_day <= first_drop_until))
-    return N.restated_days(before.fact_sales, m.fact_sales)
-
-
 # Gold ---------------------------------------------------------------------------------------
 
 def basket_analysis(spark, folder):

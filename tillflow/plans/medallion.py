@@ -12,7 +12,7 @@ import os
 import threading
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.config import DEFAULT, Config
@@ -33,9 +33,9 @@ def _run_key(spark: SparkSession, folder: str) -> tuple[str, str]:
 
 class Medallion:
     def __init__(self, spark: SparkSession, folder: str, cfg: Config = DEFAULT, store: TableStore | None = None,
-                 materialize: bool = True):
+                 materialize: bool = True, csv_masters: str | None = None):
         self.spark = spark
-        self.raw = RawTables(spark, folder)
+        self.raw = RawTables(spark, folder, csv_masters)
         self.cfg = cfg
         self.materialize = materialize
         self.store = store if store is not None else (TableStore(spark) if materialize else None)
@@ -55,17 +55,6 @@ class Medallion:
             _RUNS[_run_key(spark, folder)] = run
         return run
 
-    def with_sales_landed(self, landed: Column) -> "Medallion":
-        """The refresh as it was when only those sales files had arrived that `landed` accepts.
-
-        Lines stay typed as they are, and master tables are taken over; all that depends on lines is derived anew.
-        """
-        earlier = Medallion(self.spark, self.raw.folder, self.cfg)
-        earlier.bronze_sales = self.bronze_sales.filter(landed)
-        for name in ("store_conformance", "customer_conformance", "product_conformance", "price_classified", "price_segments"):
-            setattr(earlier, name, getattr(self, name))
-        return earlier
-
     def _keep(self, name: str, df: DataFrame, **kw) -> DataFrame:
         if self.materialize and self.store is not None:
             return self.store.put(name, df, **kw)

@@ -14,12 +14,12 @@ import json
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.parsing import parse_date
 from tillflow.sources.schemas import RETURN_COLUMNS, SALES_COLUMNS
+from tillflow.sources.tables import read_if_there
 
 #: Keeps files small enough to be hashed as one value.
 ROWS_PER_FILE = 1_000_000
@@ -35,15 +35,6 @@ def make_batch_id(settings: dict) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
-def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 def _write_days(df: DataFrame, columns: tuple[str, ...], path: str) -> None:
     """Few files a day; a large day is spread over several tasks."""
     day = F.coalesce(parse_date("ingestion_date").cast("string"), F.lit("unknown"))
@@ -88,7 +79,7 @@ def publish_batch(spark: SparkSession, sales: DataFrame, returns: DataFrame, lan
                   batch_id: str) -> DataFrame:
     """Lands one batch and returns its manifest rows (one per landed file)."""
     manifest_path = os.path.join(landing_root, "_manifests", f"batch={batch_id}")
-    known = _read_if_there(spark, manifest_path)
+    known = read_if_there(spark, manifest_path)
     if known is not None:
         return known
     attempt = os.path.join(landing_root, f"batch={batch_id}", f"attempt={uuid.uuid4().hex[:12]}")
@@ -109,4 +100,4 @@ def publish_batch(spark: SparkSession, sales: DataFrame, returns: DataFrame, lan
 
 def published_batches(spark: SparkSession, landing_root: str) -> DataFrame | None:
     """The manifests of all batches published so far; None before the first."""
-    return _read_if_there(spark, os.path.join(landing_root, "_manifests"))
+    return read_if_there(spark, os.path.join(landing_root, "_manifests"))

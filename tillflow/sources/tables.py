@@ -14,20 +14,28 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.sources.master_files import SNAPSHOTS, read_snapshot
+
 RAW_TABLES = ("pos_lines", "pos_returns", "store_master", "customer_master", "product_master", "price_versions")
 
 
 @dataclass
 class RawTables:
+    """Landed tables: Parquet, but for master snapshots that come as CSV files in a folder of their own."""
     spark: SparkSession
     folder: str
+    csv_masters: str | None = None
 
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
+        snapshots = {table: snapshot for snapshot, (table, *_) in SNAPSHOTS.items()}
+        if self.csv_masters and name in snapshots:
+            return read_snapshot(self.spark, self.csv_masters, snapshots[name])
         return self.spark.read.parquet(self.path(name))
 
     def read_spread(self, name: str) -> DataFrame:
@@ -58,6 +66,16 @@ class RawTables:
         return self.read("price_versions")
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at path; None if nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spreads rows over the cluster when a landing arrives as fewer splits than cores.
 
