@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.common import mix, scratch
+from tillflow.llm.common import mix, scratch, shuffle_width
 
 WEIGHTS = (3, 1, 2)
 #: Groups in which places in a source's stream are counted, so that no source is one task's work.
@@ -106,7 +106,8 @@ def mixed(docs: DataFrame, volume: float = 1.5, most: float = 2.0, block: int =
         key = mix((number * 1_000_003 + turn * 101 + seed).to_numpy().astype(np.uint64))
         return pd.Series(permuted(index.to_numpy(), size.to_numpy(), key))
 
-    ranges = planned.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("many") - 1, F.lit(STEP)))).repartition("number", "shard", "at")
+    ranges = planned.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("many") - 1, F.lit(STEP)))).repartition(
+        shuffle_width(spark), "number", "shard", "at")  # a number keeps Spark from merging the small parts before they grow
     slots = (ranges.withColumn("slot", F.explode(F.expr(f"sequence(at, least(at + {STEP}, many) - 1)")))
              .withColumn("nth", F.col("first") + F.col("slot"))
              .withColumn("pass", F.floor(F.col("nth") / F.col("blocks")).cast("int"))
