@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -35,8 +37,10 @@ CLASSES = ((re.compile(r"[A-Za-z0-9+/_=-]{24,}"), 24, 4.0), (re.compile(r"[A-Za-
 #: Identifiers and placeholders that are no secrets.
 ALLOWED = re.compile(r"\d+|.*(example|placeholder|xxxx|https?).*", re.IGNORECASE)
 UUID = re.compile(r"(?<![0-9a-z])[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}(?![0-9a-z])", re.IGNORECASE)
-#: Names with a number at the end, which short windows can't tell from keys by their entropy.
-NUMBERED = re.compile(r"[A-Za-z]+\d+")
+#: Names reach the entropy of keys, but can be spoken: they have no eight consonants in a row, no capital
+#: between a small letter and another capital, and more vowels than chance gives to keys.
+UNSPEAKABLE = re.compile(r"(?i:[b-df-hj-np-tv-xz]{8})|[a-z][A-Z](?=[A-Z0-9])|[A-Z]{2}[a-z][A-Z]")
+NUMBER, SEPARATOR, VOWEL, LETTER = (re.compile(p) for p in (r"\d+", r"[-_/]", "[aeiouAEIOU]", "[A-Za-z]"))
 _BITS = [0.0] + [n * math.log2(n) for n in range(1, 65)]
 
 
@@ -64,25 +68,43 @@ def random_spans(run: str, window: int, threshold: float) -> Iterator[tuple[int,
         yield span
 
 
+def is_name(span: str) -> bool:
+    """Whether a span reads like words with a number, or one between separators, as in file names and identifiers."""
+    vowels = len(VOWEL.findall(span)) / max(1, len(LETTER.findall(span)))
+    return (vowels >= (0.3 if span.isupper() else 0.2) and len(NUMBER.findall(span)) <= 1 + len(SEPARATOR.findall(span))
+            and not UNSPEAKABLE.search(span))
+
+
+def covered_by(spans: list[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """Tells whether a stretch lies inside any of the spans, by the farthest end of those that start before it."""
+    spans = sorted(spans)
+    starts, ends = [a for a, _ in spans], list(accumulate((b for _, b in spans), max))
+
+    def covered(a: int, b: int) -> bool:
+        at = bisect_right(starts, a)
+        return at > 0 and ends[at - 1] >= b
+
+    return covered
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, number of its kind, end) of every secret, in order."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)] if "AKIA" in text else []
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = sorted((a, b) for a, _, b in found)
+    known = covered_by([(a, b) for a, _, b in found])
     random: list[tuple[int, int]] = []
     for candidate in RUN.finditer(text):
         if not any(c.isdigit() for c in candidate[0]):
             continue
-        ids = [m.span() for m in UUID.finditer(text, *candidate.span())]
+        ids = covered_by([m.span() for m in UUID.finditer(text, *candidate.span())])
         for pattern, window, threshold in CLASSES:
             for m in pattern.finditer(text, *candidate.span()):
                 for a, b in random_spans(m[0], window, threshold):
                     span = m[0][a:b]
                     a, b = a + m.start(), b + m.start()
                     if (any(c.isdigit() for c in span) and not ALLOWED.fullmatch(span)
-                            and not (window < 24 and NUMBERED.fullmatch(span))
-                            and not any(x <= a and b <= y for x, y in known + ids)):
+                            and not is_name(span) and not known(a, b) and not ids(a, b)):
                         random.append((a, b))
     merged: list[tuple[int, int]] = []
     for a, b in sorted(random):
