@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,6 +23,8 @@ MIX_A, MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # Pre-tokenisation pattern that belongs to the byte-level BPE rank files.
 BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: White space that goes on for longer than the pattern above can look ahead safely.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
 def texts_of(docs: DataFrame, *more: str) -> DataFrame:
@@ -104,16 +107,20 @@ def record_batches(records: Iterator[tuple], schema: pa.Schema, size: int = 500)
         yield pack()
 
 
+def _ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as f:
+        return {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+
+
 @lru_cache(maxsize=1)
 def bpe(path: str):
     """The byte-level BPE encoder of a rank file, and the number of bytes of each token id.
 
-    Tasks call bpe.cache_clear() at their end, so that workers kept for other work don't hold it.
+    Tasks call forget_encoders() at their end, so that workers kept for other work don't hold it.
     """
     import tiktoken
 
-    with open(path, "rb") as f:
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+    ranks = _ranks(path)
     end = max(ranks.values()) + 1
     encoder = tiktoken.Encoding("ranks", pat_str=BPE_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: end})
     widths = np.zeros(end + 1, np.int64)
@@ -123,5 +130,34 @@ def bpe(path: str):
     return encoder, widths
 
 
+@lru_cache(maxsize=1)
+def _one_piece(path: str):
+    """The same encoder, taking all it gets as one unit of the pre-tokeniser."""
+    import tiktoken
+
+    return tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=_ranks(path), special_tokens={})
+
+
+def forget_encoders() -> None:
+    bpe.cache_clear()
+    _one_piece.cache_clear()
+
+
+def encoded(text: str, path: str) -> np.ndarray:
+    """Token ids of a text of any kind.
+
+    The pre-tokeniser takes white space as one unit, but for the last character if something visible
+    follows. Extremely long white space is cut out by that rule, as the pattern can't match it.
+    """
+    encoder, parts, start = bpe(path)[0], [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        parts += [encoder.encode_to_numpy(text[start:space.start()], allowed_special={END_OF_TEXT}),
+                  _one_piece(path).encode_to_numpy(text[space.start():end])]
+        start = end
+    last = encoder.encode_to_numpy(text[start:], allowed_special={END_OF_TEXT})
+    return np.concatenate([*parts, last]) if parts else last
+
+
 def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

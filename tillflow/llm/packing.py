@@ -18,11 +18,12 @@ from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.common import END_OF_TEXT, bpe, record_batches, rows, scratch, shuffle_width, texts_of
+from tillflow.llm.common import encoded, forget_encoders, record_batches, rows, scratch, shuffle_width, texts_of
 
 SCHEMA = pa.schema([("row_id", pa.int64()), ("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                     ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary())])
@@ -64,27 +65,40 @@ def plan(counts: dict[int, int], capacity: int) -> list[Run]:
     return runs
 
 
+def narrowed(ids: np.ndarray) -> bytes:
+    return ids.astype("<u2" if ids.max(initial=0) < 1 << 16 else "<u4").tobytes()
+
+
+def widened(ids: Column, length: Column) -> Column:
+    """Narrowed ids as 32-bit numbers again."""
+
+    @F.pandas_udf("binary")
+    def widen(held: pd.Series, many: pd.Series) -> pd.Series:
+        return pd.Series([np.frombuffer(d, "<u2" if len(d) == 2 * n else "<u4").astype("<u4").tobytes()
+                          for d, n in zip(held, many)], dtype=object)
+
+    return widen(ids, length)
+
+
 def token_pieces(docs: DataFrame, ranks: str, capacity: int, keep_ids: bool = True) -> DataFrame:
     """Token ids of each document with an end mark (id 0), cut where it is longer than a sequence.
 
-    ids are little-endian unsigned 32-bit numbers and ids_crc32 is their checksum; without keep_ids
-    only the checksum stays.
+    ids_crc32 is the checksum of the ids as little-endian unsigned 32-bit numbers; without keep_ids only
+    it stays. ids are held in 16 bits where all of a piece fit, which halves what is stored and moved.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, _ = bpe(ranks)
-
         def records() -> Iterator[tuple]:
             for row_id, doc_id, text in rows(batches, "row_id", "doc_id", "text"):
-                ids = np.append(encoder.encode_to_numpy(text, allowed_special={END_OF_TEXT}), 0).astype("<u4")
+                ids = np.append(encoded(text, ranks), 0).astype("<u4")
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     start = max(0, end - capacity) if piece else 0
-                    data = ids[start:end].tobytes()
-                    yield row_id, doc_id, piece, start, end - start, zlib.crc32(data), data if keep_ids else None
+                    yield (row_id, doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes()),
+                           narrowed(ids[start:end]) if keep_ids else None)
 
         yield from record_batches(records(), SCHEMA)
-        bpe.cache_clear()
+        forget_encoders()
 
     numbered = texts_of(docs).withColumn("row_id", F.monotonically_increasing_id())
     return numbered.mapInArrow(cut, "row_id long, doc_id long, piece int, start long, length long, ids_crc32 long,"
@@ -129,4 +143,5 @@ def packed_documents(docs: DataFrame, ranks: str, capacity: int = 2048, keep_ids
     placed = pack(pieces.drop("ids"), capacity)
     if keep_ids:
         placed = placed.join(pieces.select("row_id", "piece", "ids"), ["row_id", "piece"])
+        placed = placed.withColumn("ids", widened(F.col("ids"), F.col("length")))
     return placed.drop("row_id")

@@ -7,7 +7,7 @@ whatever stands around it). If an overlap has no such place, it is doubled until
 document ends. The sum of the spliced parts equals the count of the whole text.
 
 Defined results: a null or empty text has no bytes and no tokens; every row is counted on its own,
-also with repeated or null ids.
+also with repeated or null ids; an empty corpus gives no rows.
 """
 
 from __future__ import annotations
@@ -18,16 +18,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillflow.llm.common import END_OF_TEXT, bpe, record_batches, rows, texts_of
+from tillflow.llm.common import bpe, encoded, forget_encoders, record_batches, rows, texts_of
 
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64())])
 
 
 def _starts(text: str, ranks: str) -> np.ndarray:
     """Byte offset at which each token of text starts, and the end."""
-    encoder, widths = bpe(ranks)
-    ids = encoder.encode_to_numpy(text, allowed_special={END_OF_TEXT})
-    return np.concatenate([[0], np.cumsum(widths[ids])])
+    return np.concatenate([[0], np.cumsum(bpe(ranks)[1][encoded(text, ranks)])])
 
 
 def _stable(text: str, start: int, end: int) -> Iterator[int]:
@@ -42,7 +40,7 @@ def _stable(text: str, start: int, end: int) -> Iterator[int]:
 def count_tokens(text: str, ranks: str, chunk: int = 32_768, overlap: int = 256) -> int:
     """Tokens of text, encoding at most about `chunk` characters at a time."""
     if len(text) <= chunk:
-        return len(bpe(ranks)[0].encode_to_numpy(text, allowed_special={END_OF_TEXT}))
+        return len(encoded(text, ranks))
     total, start = 0, 0
     end, starts = chunk, _starts(text[:chunk], ranks)
     while end < len(text):
@@ -79,6 +77,6 @@ def token_counts(docs: DataFrame, ranks: str) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from record_batches(((doc_id, len(text.encode()), count_tokens(text, ranks))
                                    for doc_id, text in rows(batches, "doc_id", "text")), SCHEMA)
-        bpe.cache_clear()
+        forget_encoders()
 
     return texts_of(docs).mapInArrow(counted, "doc_id long, n_bytes long, n_tokens long")
