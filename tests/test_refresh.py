@@ -1,13 +1,38 @@
 """The gated refresh, and the logs of what it sets aside."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillflow import jobs
+from tillflow.plans import audits, run_tables
 from tillflow.plans.reporting import REPORTING_VIEWS
 
 TABLES = ("pos_lines", "pos_returns", "store_master", "customer_master", "product_master", "price_versions")
 
 
+def metrics(spark, folder, source):
+    found = run_tables.published_table(spark, jobs.review_folder(spark, folder), f"{source}_quality_metrics")
+    return {r.metric_name: r.metric_value for r in found.collect()}
+
+
+def test_an_unfinished_run_shows_nothing(spark, tmp_path):
+    root, table = str(tmp_path), spark.range(3)
+    assert run_tables.published_table(spark, root, "a") is None
+    run_tables.publish_run(spark, {"a": table, "b": table}, root, "first")
+    broken = spark.range(2).select(F.raise_error(F.lit("made-up failure")).alias("id"))
+    with pytest.raises(Exception, match="made-up failure"):
+        run_tables.publish_run(spark, {"a": spark.range(9), "b": broken}, root, "second")
+    assert run_tables.published_table(spark, root, "a").count() == 3
+
+
+def test_digests_find_differing_rows(spark):
+    rows = [(i, None if i % 7 == 0 else f"v{i}") for i in range(500)]
+    left, right = (spark.createDataFrame(r, "k long, v string") for r in (rows + rows[:2], rows[::-1] + [rows[0], (3, None)]))
+    assert [tuple(r) for r in audits.table_digest_compare(left, left.repartition(5), "k").select("side", "digests_equal").collect()] == [("summary", True)]
+    found = {(r.side, r.k, r.v) for r in audits.table_digest_compare(left, right, "k").collect()}
+    assert found == {("left_only", 1, "v1"), ("right_only", 3, None), ("summary", None, None)}
+
+
 def test_gates_decide_what_is_published(spark, data_dir, tmp_path):
     folder = str(tmp_path)
     for name in TABLES:
@@ -21,10 +46,23 @@ def test_gates_decide_what_is_published(spark, data_dir, tmp_path):
     assert [(r.layer, r.gate_status, r.published_views, r.run_valid) for r in blocked] == [
         ("silver", "FAIL", 0, False), ("gold", "NOT_RUN", 0, False)]
     assert {r.status for r in jobs.publish_reporting_views(spark, folder).collect()} == {"WITHHELD"}
+    # Reviews and metrics are there although nothing was published.
+    assert metrics(spark, folder, "sales")["unrouted_rows"] == 1 and metrics(spark, folder, "returns")["unrouted_rows"] == 0
     lines.write.mode("overwrite").parquet(f"{folder}/pos_lines.parquet")
     clean = jobs.medallion_refresh(spark, folder).collect()
     assert [(r.layer, r.gate_status, r.published_views) for r in clean] == [
         ("silver", "PASS", len(REPORTING_VIEWS)), ("gold", "PASS", len(REPORTING_VIEWS))]
+    assert metrics(spark, folder, "sales")["unrouted_rows"] == 0  # the newer run is in view
+    root = jobs.review_folder(spark, folder)
+    stores = spark.read.parquet(f"{folder}/store_master.parquet").count()
+    split = [run_tables.published_table(spark, root, f"{s}_stores").count() for s in ("accepted", "quarantined")]
+    assert sum(split) == stores and min(split) > 0
+    review = run_tables.published_table(spark, root, "store_review").collect()
+    assert [(r.review_reason, len(r.conflicting_profile_hashes)) for r in review] == [("CONFLICTING_STORE_PROFILE", 2)]
+    log = run_tables.published_table(spark, root, "sales_set_aside").groupBy("reason").count().collect()
+    counted = metrics(spark, folder, "sales")
+    assert {r.reason: r["count"] for r in log} == {
+        "RECORD_HASH_REUSED_WITH_DIFFERENT_PAYLOAD": counted["conflict_rows"], "EXACT_POS_RETRY": counted["retry_rows"]}
 
 
 def test_logs_match_the_reconciliations(spark, data_dir):
@@ -37,6 +75,6 @@ def test_logs_match_the_reconciliations(spark, data_dir):
     assert log.get(("sales", "EXACT_POS_RETRY"), 0) == sales.retry_rows
     assert log.get(("returns", "RETURN_ID" + reused), 0) == returns.conflict_rows
     assert log.get(("returns", "EXACT_RETURN_RETRY"), 0) == returns.retry_rows
-    for job, rows in ((jobs.sales_review, sales.sale_review_rows), (jobs.return_review, returns.review_rows)):
+    for job, rows in ((jobs.sales_review, sales.sale_review_rows), (jobs.void_review, sales.void_review_rows), (jobs.return_review, returns.review_rows)):
         review = job(spark, folder)
         assert review.count() == rows == review.filter("review_reasons <> ''").count()

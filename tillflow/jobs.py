@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillflow.config import DEFAULT
 from tillflow.plans import audits as A
-from tillflow.plans import bronze as B
 from tillflow.plans import dimensions as D
 from tillflow.plans import insights as N
 from tillflow.plans import kpis as K
@@ -22,6 +21,7 @@ from tillflow.plans import marts as M
 from tillflow.plans import quality as Q
 from tillflow.plans import reporting as V
 from tillflow.plans import returns as R
+from tillflow.plans import run_tables as T
 from tillflow.plans import sales as S
 from tillflow.plans import set_aside as X
 from tillflow.plans.medallion import Medallion
@@ -82,15 +82,9 @@ def price_coverage_audit(spark, folder):
 
 
 def table_digest_compare(spark, folder):
-    """Two Bronze typing runs over the landed sales lines, one of them after a reshuffle,
-    compared by content: equal digests and no differing rows prove the run is reproducible."""
-    m = _m(spark, folder)
-    cols = ["transaction_id", "basket_id", "record_hash", "order_date", "order_timestamp", "ingestion_date",
-            "store_id", "customer_id", "product_id", "quantity", "unit_price_eur", "discount_pct",
-            "net_revenue_eur", "status", "error_codes", "warning_codes"]
-    first = B.bronze_sales(m.raw.pos_lines).select(*cols)
-    second = B.bronze_sales(m.raw.pos_lines.repartition(7, "record_hash")).select(*cols)
-    return A.table_digest_compare(first, second)
+    """Whether typing the landed sales lines once more leaves the same table as the refresh did, and where not."""
+    kept, again = (m.bronze_sales for m in (_m(spark, folder), Medallion(spark, folder)))
+    return A.table_digest_compare(kept, again, "record_hash")
 
 
 def store_source_consistency(spark, folder):
@@ -303,6 +297,14 @@ def return_review(spark, folder):
     return X.return_review(_m(spark, folder).returns_classified)
 
 
+def void_review(spark, folder):
+    return X.void_review(_m(spark, folder).voids_classified)
+
+
+def price_version_review(spark, folder):
+    return X.price_version_review(_m(spark, folder).price_classified)
+
+
 # Planning -----------------------------------------------------------------------------------
 
 def basket_affinity(spark, folder):
@@ -466,12 +468,19 @@ def reporting_validation(spark, folder):
     return reporting_checks({name: build() for name, build in reporting_builders(m).items()}, m)
 
 
+def review_folder(spark, folder) -> str:
+    """Where the refreshes of a landing leave their reviews, logs and metrics."""
+    return _stream_folder(spark, folder, "reviews")
+
+
 def medallion_refresh(spark, folder):
     """The whole refresh with both gates: Silver is checked before Gold is built, and Gold
-    before the reporting views are published. Later jobs of the application read its tables.
+    before the reporting views are published. Reviews, logs and metrics are written whatever the gates
+    say (see run_tables). Later jobs of the application read its tables.
     Returns the gate rows, how many views were published, and whether the run is valid: both
     gates pass and so does every check of run_validation."""
     m = Medallion.renewed(spark, folder)
+    T.publish_run(spark, T.run_tables(m), review_folder(spark, folder), m.store.run_id)
     gates, published, valid = Q.gates(m), 0, False
     if Q.gates_pass(gates):
         published = V.publish_views(spark, reporting_builders(m)).filter("status = 'CREATED'").count()

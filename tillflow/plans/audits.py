@@ -140,7 +140,7 @@ def product_attribute_audit(pos_lines: DataFrame, stores: DataFrame, cfg: Config
         (F.count_distinct("pl") + F.max(F.col("pl").isNull().cast("int"))).alias("flag_count"),
     ).filter((F.col("brand_count") > 1) | (F.col("flag_count") > 1))
     src = stores.select("store_id", F.col("source_system").alias("_store_source"))
-    mism = lines.join(src, on="store_id", how="inner").agg(
+    mism = lines.filter(F.col("product_id").isNotNull()).join(src, on="store_id", how="inner").agg(
         F.count_if(~F.col("source_system").eqNullSafe(F.col("_store_source"))).alias("store_source_mismatch_lines"))
     return with_totals(prods, mism).select(
         "product_id", "brands", F.col("brand_count").cast("long"), F.col("flag_count").cast("long"),
@@ -234,31 +234,34 @@ def price_interval_overlaps(price_versions: DataFrame) -> DataFrame:
     )
 
 
-def table_digest(df: DataFrame) -> DataFrame:
-    """Order-independent content digest: row count and a sum of 64-bit row hashes.
+def table_digests(df: DataFrame, key: str, ranges: int = 64) -> DataFrame:
+    """Content digest per range of keys, whatever the order of rows: row count and sum of 64-bit row hashes.
 
     Hashing skips nulls, so each row's hash also covers which of its columns are null.
     """
     h = F.xxhash64(F.array(*[F.col(c).isNull() for c in df.columns]), *df.columns).cast("decimal(38,0)")
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(h), F.lit(0)).cast("decimal(38,0)").alias("digest"))
+    return df.groupBy(key_range(key, ranges)).agg(F.count(F.lit(1)).alias("rows"), F.sum(h).cast("decimal(38,0)").alias("digest"))
 
 
-def table_digest_compare(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Whether two tables hold the same multiset of rows, plus every differing row with its side.
+def key_range(key: str, ranges: int = 64) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(ranges)).cast("int").alias("key_range")
 
-    Output: side ('left_only' or 'right_only') and the row's columns, or one summary row with
-    side 'identical' when nothing differs. Digests decide equality; exceptAll lists the rows.
+
+def table_digest_compare(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Whether two runs left the same multiset of rows, plus every differing row with its side.
+
+    Digests per key range come first, so only rows of ranges that differ are compared with each other.
+    side is left_only, right_only or summary; the summary row tells whether all digests are equal.
     """
-    left_only = left.exceptAll(right).withColumn("side", F.lit("left_only"))
-    right_only = right.exceptAll(left).withColumn("side", F.lit("right_only"))
-    diffs = left_only.unionByName(right_only)
-    summary = one_row([
-        table_digest(left).select(F.col("rows").alias("left_rows"), F.col("digest").alias("left_digest")),
-        table_digest(right).select(F.col("rows").alias("right_rows"), F.col("digest").alias("right_digest")),
-    ])
-    same = (F.col("left_rows") == F.col("right_rows")) & (F.col("left_digest") == F.col("right_digest"))
-    return with_totals(diffs, summary.select(same.alias("digests_equal"))).unionByName(
-        summary.select(same.alias("digests_equal")).withColumn("side", F.lit("summary")), allowMissingColumns=True)
+    sides = [table_digests(t, key).select("key_range", F.struct("rows", "digest").alias(name))
+             for t, name in ((left, "left"), (right, "right"))]
+    both = sides[0].join(sides[1], "key_range", "full").filter("not (left <=> right)")
+    differing = [r["key_range"] for r in both.select("key_range").collect()]  # at most as many as there are ranges
+    mine, other = (t.filter(key_range(key).isin(differing)) for t in (left, right))
+    rows = mine.exceptAll(other).withColumn("side", F.lit("left_only")).unionByName(
+        other.exceptAll(mine).withColumn("side", F.lit("right_only")))
+    summary = left.sparkSession.range(1).select(F.lit("summary").alias("side"))
+    return rows.unionByName(summary, allowMissingColumns=True).withColumn("digests_equal", F.lit(not differing))
 
 
 def store_source_consistency(pos_lines: DataFrame, stores: DataFrame, cfg: Config = DEFAULT) -> DataFrame:

@@ -202,9 +202,10 @@ def price_versions_classified(dedup: DataFrame, products: DataFrame, cfg: Config
               ("PRODUCT_NOT_IN_CURRENT_MASTER", F.col("listed").isNull())]
     barred += [(code, F.col("listed").isNotNull() & ~own[a].eqNullSafe(F.col(f"listed.{a}")))
                for a, code in CATALOGUE_COPIES.items()]
-    noted = [("EXACT_DUPLICATE_SCD2_ROW", F.col("duplicate_count") > 1),
-             ("SCD2_GAP_BEFORE_INTERVAL", F.col("has_gap_before"))]
-    return compared.withColumns({"is_trusted": codes(barred) == "", "review_reasons": codes(noted + barred)}).drop("listed")
+    repeated = ("EXACT_DUPLICATE_SCD2_ROW", F.col("duplicate_count") > 1)
+    gap = ("SCD2_GAP_BEFORE_INTERVAL", F.col("has_gap_before"))
+    reasons = codes([repeated, barred[0], gap, *barred[1:]])
+    return compared.withColumns({"is_trusted": codes(barred) == "", "review_reasons": reasons}).drop("listed")
 
 
 def price_history_trusted(classified: DataFrame) -> DataFrame:

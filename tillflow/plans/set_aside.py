@@ -47,6 +47,20 @@ def sales_review(classified: DataFrame) -> DataFrame:
         price.alias("effective_price_eur"), "review_reasons")
 
 
+def void_review(classified: DataFrame) -> DataFrame:
+    """Voided lines kept out of the trusted voids, with every reason."""
+    return classified.filter(~F.col("is_trusted")).select(
+        "record_hash", "basket_id", "store_id", "product_id", "order_date", "quantity", "discount_pct", "net_revenue_eur",
+        "review_reasons")
+
+
+def price_version_review(classified: DataFrame) -> DataFrame:
+    """Price versions with any doubt about them, and whether it keeps them out of the trusted history."""
+    return classified.filter("review_reasons <> ''").select(
+        "product_id", "effective_from", "effective_to", "effective_price_eur", "is_promo_price", "review_reasons",
+        (~F.col("is_trusted")).alias("is_excluded"))
+
+
 def return_review(classified: DataFrame) -> DataFrame:
     """Returns kept out of trusted returns, with every reason and the sale they claim."""
     return R.fact_returns_review(classified).select(
