@@ -61,8 +61,8 @@ def test_gates_decide_what_is_published(spark, data_dir, tmp_path):
     assert [(r.review_reason, len(r.conflicting_profile_hashes)) for r in review] == [("CONFLICTING_STORE_PROFILE", 2)]
     log = run_tables.published_table(spark, root, "sales_set_aside").groupBy("reason").count().collect()
     counted = metrics(spark, folder, "sales")
-    assert {r.reason: r["count"] for r in log} == {
-        "RECORD_HASH_REUSED_WITH_DIFFERENT_PAYLOAD": counted["conflict_rows"], "EXACT_POS_RETRY": counted["retry_rows"]}
+    expected = {"RECORD_HASH_REUSED_WITH_DIFFERENT_PAYLOAD": counted["conflict_rows"], "EXACT_POS_RETRY": counted["retry_rows"]}
+    assert {r.reason: r["count"] for r in log} == {reason: n for reason, n in expected.items() if n}
 
 
 def test_logs_match_the_reconciliations(spark, data_dir):
