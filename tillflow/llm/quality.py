@@ -1,13 +1,15 @@
 """Quality rules judged per document and per host.
 
 Rules on the text alone find documents that are too short or repeat themselves; these are rejected.
-Weaker signs (repeated lines, many symbols) are common in good documents too, so they only count
-where the host has a bad record: the share of failing documents per host is drawn towards the share
-of all hosts by a beta prior fitted to them, which keeps a host with few documents from being judged
-by chance. On a host that fails more often than not, documents with a weak sign are rejected too.
+Weaker signs (repeated lines, many symbols) are limits that depend on the host's record: the share of
+failing documents per host is drawn towards the share of all hosts by a beta prior fitted to them, which
+keeps a host with few documents from being judged by chance. A host that fails twice as often as hosts do
+on average gets half the limits, one that fails half as often gets twice the limits. Documents without
+weak signs stay, whatever their host.
 
 Defined results: a null or empty text has no words and is rejected. Documents without a host form
-one host. An empty corpus gives an empty result.
+one host. Repeated rows are judged and counted one by one. Texts are measured whole, at any length. An
+empty corpus gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,10 +26,8 @@ from tillflow.llm.common import WordHashes, scratch
 SPACES, SYMBOLS = " \t\n\v\f\r", "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Weak signs: share of lines that repeat an earlier one, and symbols per word.
+#: Weak signs on an average host: share of lines that repeat an earlier one, and symbols per word.
 MAX_REPEATED_LINES, MAX_SYMBOLS = 0.3, 0.1
-#: Share of failing documents from which a host counts as bad.
-BAD_HOST = 0.5
 RULES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long")
 
 
@@ -70,13 +70,16 @@ def base_failed(rules: str = "rules") -> Column:
     return (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
 
 
-def weak_sign(rules: str = "rules") -> Column:
+def weak_sign(rules: str = "rules", leniency: Column | None = None) -> Column:
+    """Whether a text exceeds a limit, which leniency multiplies."""
     r = {n: F.col(f"{rules}.{n}") for n in ("n_dup_lines", "n_lines", "n_symbols", "n_words")}
-    return (r["n_dup_lines"] > MAX_REPEATED_LINES * r["n_lines"]) | (r["n_symbols"] > MAX_SYMBOLS * r["n_words"])
+    factor = F.lit(1.0) if leniency is None else leniency
+    return ((r["n_dup_lines"] > MAX_REPEATED_LINES * factor * r["n_lines"])
+            | (r["n_symbols"] > MAX_SYMBOLS * factor * r["n_words"]))
 
 
 def host_verdicts(measured: DataFrame, host: str) -> DataFrame:
-    """host, docs, failure_rate (drawn towards that of all hosts) and bad_host, one row per host."""
+    """host, docs, failure_rate (drawn towards that of all hosts) and leniency, one row per host."""
     failed = (base_failed() | weak_sign()).cast("int")
     hosts = measured.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("docs"), F.sum(failed).alias("failures"))
     share = F.col("failures") / F.col("docs")
@@ -87,15 +90,16 @@ def host_verdicts(measured: DataFrame, host: str) -> DataFrame:
     own = max((spread or 0.0) - mean * (1 - mean) * (chance or 0.0), 1e-4)
     strength = max(mean * (1 - mean) / own - 1, 1.0)
     rate = (F.col("failures") + mean * strength) / (F.col("docs") + strength)
-    return hosts.select("host", "docs", rate.alias("failure_rate"), (rate > BAD_HOST).alias("bad_host"))
+    return hosts.select("host", "docs", rate.alias("failure_rate"),
+                        F.when(rate > 0, mean / rate).otherwise(1.0).alias("leniency"))
 
 
 def judged(measured: DataFrame, verdicts: DataFrame, host: str) -> DataFrame:
     """measured with base_failed and kept."""
-    bad = verdicts.filter("bad_host").select(F.col("host").alias("_host"), F.lit(True).alias("_bad"))
-    joined = measured.join(bad, measured[host].eqNullSafe(bad["_host"]), "left")
-    kept = ~F.col("base_failed") & ~(F.coalesce("_bad", F.lit(False)) & weak_sign())
-    return joined.withColumn("base_failed", base_failed()).withColumn("kept", kept).drop("_host", "_bad")
+    hosts = verdicts.select(F.col("host").alias("_host"), F.col("leniency").alias("_leniency"))
+    joined = measured.join(hosts, measured[host].eqNullSafe(hosts["_host"]), "left")
+    kept = ~base_failed() & ~weak_sign(leniency=F.col("_leniency"))
+    return joined.withColumn("base_failed", base_failed()).withColumn("kept", kept).drop("_host", "_leniency")
 
 
 def good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
