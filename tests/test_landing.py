@@ -1,6 +1,9 @@
 """Publishing batches: complete manifests, repeated and interrupted attempts, and refused overlaps."""
 
+from datetime import date, timedelta
+
 import pytest
+from pyspark.sql import functions as F
 
 from tillflow.sources import landing as L
 
@@ -30,3 +33,16 @@ def test_batch_is_published_once_and_whole(spark, tables, tmp_path, monkeypatch)
     with pytest.raises(L.BatchRefused, match="b1"):
         L.publish_batch(spark, sales, returns, root, "b2")
     assert {r.batch_id for r in L.published_batches(spark, root).select("batch_id").collect()} == {"b1"}
+
+
+def test_batch_with_sales_on_days_without_prices_is_refused(spark, tables, tmp_path):
+    sales, returns = tables
+    bare = sales.filter("order_date rlike '^2024-..-..$'").agg({"order_date": "min"}).first()[0]
+    before, after = (str(date.fromisoformat(bare) + timedelta(n)) for n in (-1, 1))
+    prices = spark.createDataFrame([("2023-12-01", before), (after, "2026-01-31"), (after, before), (None, "x")],
+                                   "effective_from string, effective_to string")
+    missing = L.days_without_prices(sales, prices).collect()
+    assert [(str(r.order_date), r.lines) for r in missing] == [(bare, sales.filter(F.col("order_date") == bare).count())]
+    with pytest.raises(L.BatchRefused, match=bare):
+        L.publish_batch(spark, sales, returns, str(tmp_path), "b1", prices)
+    assert L.published_batches(spark, str(tmp_path)) is None

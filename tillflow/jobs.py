@@ -154,7 +154,7 @@ def landed_batch_publish(spark, folder):
     m = _m(spark, folder)
     landing_root = m.store.path("landing")
     batch_id = L.make_batch_id({"source": os.path.abspath(folder), "tables": ["pos_lines", "pos_returns"]})
-    return L.publish_batch(spark, m.raw.pos_lines, m.raw.pos_returns, landing_root, batch_id)
+    return L.publish_batch(spark, m.raw.pos_lines, m.raw.pos_returns, landing_root, batch_id, m.raw.price_versions)
 
 
 def batch_manifest(spark, folder):

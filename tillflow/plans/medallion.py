@@ -237,7 +237,7 @@ class Medallion:
 
     @cached_property
     def baskets(self) -> DataFrame:
-        return self._keep("basket_analysis", M.basket_analysis(self.fact_sales), sort_by=["order_date", "store_id"])
+        return self._keep("basket_analysis", M.basket_analysis(self.fact_sales), cluster_by=["order_date", "store_id"])
 
     def daily_sales(self) -> DataFrame:
         return M.daily_sales(self.fact_sales)

@@ -4,7 +4,8 @@
 ingestion day, into a folder of this attempt; reads them back and checks them; and commits by
 writing the manifest. Readers take only files that a manifest lists, so an attempt that ended early
 leaves nothing visible and the batch can be published again. A batch that already has a manifest
-is left as it is, and one whose ingestion period overlaps another batch's is refused.
+is left as it is. One whose ingestion period overlaps another batch's is refused, and so is one with
+sales on days for which no price is known.
 """
 
 from __future__ import annotations
@@ -75,13 +76,29 @@ def _check(staged: DataFrame, expected_rows: int, published: DataFrame | None) -
             raise BatchRefused(f"batch {other['batch_id']} covers {other['first']} to {other['last']} already")
 
 
+def days_without_prices(sales: DataFrame, price_versions: DataFrame) -> DataFrame:
+    """order_date and lines of every day with sales on which no price version is in force."""
+    start, end = parse_date("effective_from"), parse_date("effective_to")
+    covered = price_versions.select(start.alias("start"), end.alias("end")).distinct().filter("start <= end").select(
+        F.explode(F.sequence("start", "end")).alias("order_date")).distinct()
+    sold = sales.groupBy(parse_date("order_date").alias("order_date")).agg(F.count("*").alias("lines"))
+    return sold.filter("order_date is not null").join(covered, "order_date", "left_anti")
+
+
 def publish_batch(spark: SparkSession, sales: DataFrame, returns: DataFrame, landing_root: str,
-                  batch_id: str) -> DataFrame:
-    """Lands one batch and returns its manifest rows (one per landed file)."""
+                  batch_id: str, price_versions: DataFrame | None = None) -> DataFrame:
+    """Lands one batch and returns its manifest rows (one per landed file).
+
+    With price_versions every day with sales must have prices.
+    """
     manifest_path = os.path.join(landing_root, "_manifests", f"batch={batch_id}")
     known = read_if_there(spark, manifest_path)
     if known is not None:
         return known
+    if price_versions is not None:
+        bare = days_without_prices(sales, price_versions).agg(F.count("*").alias("days"), F.min("order_date").alias("first")).first()
+        if bare["days"]:
+            raise BatchRefused(f"no prices on {bare['days']} days with sales, the first is {bare['first']}")
     attempt = os.path.join(landing_root, f"batch={batch_id}", f"attempt={uuid.uuid4().hex[:12]}")
     files = os.path.join(attempt, "files")
     _write_days(sales, SALES_COLUMNS, os.path.join(files, "transactions"))

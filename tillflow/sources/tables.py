@@ -118,9 +118,12 @@ class TableStore:
         return os.path.join(self.folder, name)
 
     def put(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-            sort_by: list[str] | None = None) -> DataFrame:
-        """Writes df once and returns a DataFrame reading the written files."""
-        writer_df = df.sortWithinPartitions(*sort_by) if sort_by else df
+            cluster_by: list[str] | None = None) -> DataFrame:
+        """Writes df once and returns a DataFrame reading the written files.
+
+        With cluster_by each file holds a range of these columns, so that a filter on them reads few files.
+        """
+        writer_df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by) if cluster_by else df
         writer = writer_df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
