@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillflow.config import DEFAULT
 from tillflow.plans import audits as A
+from tillflow.plans import controls as C
 from tillflow.plans import dimensions as D
 from tillflow.plans import insights as N
 from tillflow.plans import kpis as K
@@ -536,3 +537,29 @@ def returns_calendar_rollup(spark, folder):
 def dashboard_cuts(spark, folder):
     m = _m(spark, folder)
     return K.dashboard_cuts(m.fact_sales, m.fact_returns, m.customer_ltv)
+
+
+# Controls -----------------------------------------------------------------------------------
+
+def vat_report(spark, folder):
+    m = _m(spark, folder)
+    return C.vat_report(m.fact_sales, m.fact_returns, m.products)
+
+
+def cashier_exceptions(spark, folder):
+    m = _m(spark, folder)
+    return C.cashier_exceptions(m.sales_survivors, R.return_survivors(m.returns_routed))
+
+
+def store_delivery_gaps(spark, folder):
+    m = _m(spark, folder)
+    return C.store_delivery_gaps(m.sales_survivors, m.stores)
+
+
+def out_of_shelf_gaps(spark, folder):
+    return N.out_of_shelf_gaps(_m(spark, folder).fact_sales)
+
+
+def price_elasticity(spark, folder):
+    m = _m(spark, folder)
+    return N.price_elasticity(m.fact_sales, m.prices, m.products)
