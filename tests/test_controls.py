@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from tillflow.plans import audits as A
 from tillflow.plans import controls as C
 from tillflow.plans import insights as N
 
@@ -73,3 +74,11 @@ def test_elasticity_within_products(spark):
     got = {r.subcategory: tuple(r)[2:] for r in N.price_elasticity(sales, prices, products).collect()}
     assert got["Tea"][:2] == (2, 6) and got["Tea"][2] == pytest.approx(-2, abs=0.01)
     assert "Salt" not in got  # sold outside its only version
+
+
+def test_lines_on_a_closed_day_are_outside_opening_hours(spark):
+    stores = spark.createDataFrame([("S1", '{"monday": "08:00-20:00", "tuesday": "8", "sunday": "closed"}')], "store_id string, opening_hours string")
+    lines = spark.createDataFrame([("S1", "2025-03-02", "10:00:00"), ("S1", "2025-03-03", "10:00:00"), ("S1", "2025-03-03", "20:00:00"),
+                                   ("S1", "2025-03-04", "10:00:00"), ("S1", "2025-03-05", "10:00:00")],
+                                  "store_id string, order_date string, order_time string")
+    assert [r[:] for r in A.opening_hours_audit(lines, stores).collect()] == [("S1", 5, 1, 4)]
