@@ -1,5 +1,6 @@
 """Both repeat removers against plain searches, and near duplicates against all pairs."""
 
+import os
 import random
 from collections import Counter
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 
 from tillflow.llm import near_duplicates, suffix_order, suffix_trees
+from tillflow.llm.arrays import SortedArrays, _mapped
 from tillflow.llm.common import WordHashes
 
 
@@ -167,3 +169,18 @@ def test_bridges_connect_classes_once():
     sets = [(ids[a:a + 60], np.ones(60, np.int64)) for a in (0, 1, 2, 3, 40)]
     pairs = near_duplicates.bridges(sets, [5, 5, 7, 8, 9], ones, 0.8)
     assert len(pairs) == 2 and {i for p in pairs for i in p} <= {0, 1, 2, 3}
+
+
+def test_key_ranges_stay_mapped_without_open_files(tmp_path):
+    arrays = SortedArrays(str(tmp_path), 700)
+    keys = np.arange(700, dtype=np.uint64) << np.uint64(32)
+    for part in range(700):
+        arrays.save("cell", part, keys[part:part + 1], first=np.array([part]))
+    before = len(os.listdir("/proc/self/fd"))
+    there, first = arrays.find("cell", keys, np.arange(700), "first")
+    assert there.all() and first.tolist() == list(range(700))
+    assert len(os.listdir("/proc/self/fd")) <= before + 1
+    misses = _mapped.cache_info().misses
+    arrays.find("cell", keys, np.arange(700), "first")
+    assert _mapped.cache_info().misses == misses
+

@@ -9,6 +9,7 @@ The folder in `spark.checkpoint.dir` must be a path that all executors mount.
 
 from __future__ import annotations
 
+import mmap
 import os
 from dataclasses import dataclass
 from functools import lru_cache
@@ -24,9 +25,21 @@ def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-@lru_cache(maxsize=512)
+@lru_cache(maxsize=1 << 14)
 def _mapped(path: str) -> np.ndarray | None:
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+    """The array in a file. Texts look up every key range again and again, so all ranges stay mapped.
+
+    A map doesn't keep its file open: a process may map far more files than it may have open.
+    """
+    if not os.path.exists(path):
+        return None
+    with open(path, "rb") as f:
+        np.lib.format.read_magic(f)
+        shape, _, kind = np.lib.format.read_array_header_1_0(f)
+        if not shape[0]:
+            return np.zeros(0, kind)
+        data = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False)
+        return np.frombuffer(data, kind, shape[0], f.tell())
 
 
 @dataclass(frozen=True)
