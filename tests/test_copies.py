@@ -42,3 +42,11 @@ def test_clustered_table_keeps_a_day_in_few_files(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     files = table.groupBy("day").agg(F.count_distinct("_metadata.file_path").alias("files")).agg(F.max("files"), F.sum("files")).first()
     assert table.select("_metadata.file_path").distinct().count() == 4 and files[0] <= 2 and files[1] <= 103
+
+
+def test_rows_without_a_copy_stay_in_place(spark):
+    df = spark.range(500).select((F.col("id") % 490).cast("string").alias("key"), F.lit("same").alias("payload"), F.lit("f").alias("file"), "id")
+    store = TableStore(spark)
+    found = with_copies(df, "key", F.col("payload"), {"file": F.col("file")}, "id", carry="file", keep=store.put)
+    assert found.filter("copies > 1").count() == 20 and found.count() == 500
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()

@@ -73,3 +73,9 @@ def test_a_null_in_a_longer_key_is_no_duplicate(spark):
 
     df = spark.createDataFrame([(1, None), (1, "L"), (2, None), (2, None)], "hour int, size string")
     assert df.agg(_dupes(df, "hour", "size")).first()[0] == 1
+
+
+def test_conflicts_where_a_null_changes_its_field(spark):
+    rows = [("a", None, "x"), ("a", "x", None), ("b", None, "x"), ("b", None, "x"), (None, "x", "x"), (None, "x", "y")]
+    found = conflicting_fields(spark.createDataFrame(rows, "k string, p string, q string"), "k", ["p", "q"]).collect()
+    assert {(r.k, r.lines, *r.conflicting_fields) for r in found} == {("a", 2, "p", "q"), (None, 2, "q")}
