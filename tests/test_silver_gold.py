@@ -86,3 +86,18 @@ def test_median_basket_does_not_interpolate(spark):
         "basket_id string, store_id string, order_date date, customer_type string, is_self_checkout boolean, "
         "is_promo_period boolean, coupon_applied boolean, units int, net_sales_eur decimal(20,2)")
     assert M.store_basket_metrics(baskets).first().median_basket_eur == Decimal("2.00")
+
+
+def test_distinct_counts_copy_no_rows(spark):
+    day = D(2025, 3, 3)
+    rows = [("B1", "P1", "Walk-in", None), ("B1", "P2", "Walk-in", None), ("B2", "P1", "Loyalty Member", "C1"), ("B3", "P1", "Loyalty Member", "C1")]
+    sales = spark.createDataFrame(rows, "basket_id string, product_id string, customer_type string, customer_id string").withColumns(
+        {"order_date": F.lit(day), "order_timestamp": F.lit(day).cast("timestamp"), "quantity": F.lit(1), "arrival_delay_days": F.lit(0),
+         **{c: F.lit("x") for c in ("transaction_id", "store_id", "store_sk", "store_size_class", "payment_type", "category", "subcategory")},
+         **{c: F.lit(False) for c in ("is_self_checkout", "is_promo_period", "coupon_applied", "is_private_label")},
+         **{c: F.lit(Decimal("2.00")) for c in ("gross_sales_eur", "discount_amount_eur", "net_sales_eur")}})
+    daily, baskets = M.daily_sales(sales), M.basket_analysis(sales)
+    r = daily.first()
+    assert (r.lines, r.baskets, r.walk_in_baskets, r.member_baskets, r.nonmember_baskets, r.customers) == (4, 3, 1, 2, 0, 1)
+    assert {(b.basket_id, b.distinct_products, b.distinct_categories) for b in baskets.collect()} == {("B1", 2, 1), ("B2", 1, 1), ("B3", 1, 1)}
+    assert not any("Expand" in mart._jdf.queryExecution().executedPlan().toString() for mart in (daily, baskets))
