@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow import jobs
 from tillflow.plans import audits, run_tables
+from tillflow.plans.medallion import Medallion
 from tillflow.plans.reporting import REPORTING_VIEWS
 
 TABLES = ("pos_lines", "pos_returns", "store_master", "customer_master", "product_master", "price_versions")
@@ -33,6 +34,11 @@ def test_digests_find_differing_rows(spark):
     assert found == {("left_only", 1, "v1"), ("right_only", 3, None), ("summary", None, None)}
 
 
+def test_refresh_runs_in_methods_that_the_jvm_compiles(spark, data_dir):
+    Medallion(spark, f"{data_dir}/sf0.001", materialize=False)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
 def test_gates_decide_what_is_published(spark, data_dir, tmp_path):
     folder = str(tmp_path)
     for name in TABLES:
