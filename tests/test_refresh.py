@@ -1,5 +1,7 @@
 """The gated refresh, and the logs of what it sets aside."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tillflow import jobs
 from tillflow.plans import audits, run_tables
 from tillflow.plans.medallion import Medallion
 from tillflow.plans.reporting import REPORTING_VIEWS
+from tillflow.sources.tables import checkpoint_root
 
 TABLES = ("pos_lines", "pos_returns", "store_master", "customer_master", "product_master", "price_versions")
 
@@ -34,6 +37,14 @@ def test_digests_find_differing_rows(spark):
     assert found == {("left_only", 1, "v1"), ("right_only", 3, None), ("summary", None, None)}
 
 
+def test_lines_typed_for_comparison_only_are_not_written(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    Medallion.for_folder(spark, folder).bronze_sales
+    stored = set(os.listdir(checkpoint_root(spark)))
+    assert [tuple(r) for r in jobs.table_digest_compare(spark, folder).select("side", "digests_equal").collect()] == [("summary", True)]
+    assert set(os.listdir(checkpoint_root(spark))) == stored
+
+
 def test_refresh_runs_in_methods_that_the_jvm_compiles(spark, data_dir):
     Medallion(spark, f"{data_dir}/sf0.001", materialize=False)
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
