@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillflow.sources import landing as L
+from tillflow.sources.tables import spread
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +47,10 @@ def test_batch_with_sales_on_days_without_prices_is_refused(spark, tables, tmp_p
     with pytest.raises(L.BatchRefused, match=bare):
         L.publish_batch(spark, sales, returns, str(tmp_path), "b1", prices)
     assert L.published_batches(spark, str(tmp_path)) is None
+
+
+def test_only_landings_of_very_few_splits_are_shuffled(spark):
+    cores = spark.sparkContext.defaultParallelism
+    most, one = spark.range(0, 100, 1, cores - 1), spark.range(0, 100, 1, 1)
+    assert spread(most).rdd.getNumPartitions() == cores - 1
+    assert spread(one).rdd.getNumPartitions() == cores
