@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.plans import marts as M
 from tillflow.plans import returns as R
+from tillflow.sources.tables import TableStore
 
 D = dt.date
 
@@ -101,3 +102,26 @@ def test_distinct_counts_copy_no_rows(spark):
     assert (r.lines, r.baskets, r.walk_in_baskets, r.member_baskets, r.nonmember_baskets, r.customers) == (4, 3, 1, 2, 0, 1)
     assert {(b.basket_id, b.distinct_products, b.distinct_categories) for b in baskets.collect()} == {("B1", 2, 1), ("B2", 1, 1), ("B3", 1, 1)}
     assert not any("Expand" in mart._jdf.queryExecution().executedPlan().toString() for mart in (daily, baskets))
+
+
+def _two_baskets(spark):
+    rows = [("B1", "P1", D(2025, 3, 3), "C1"), ("B1", "P2", D(2025, 3, 3), "C1"), ("B2", "P1", D(2025, 4, 1), "C1")]
+    return spark.createDataFrame(rows, "basket_id string, product_id string, order_date date, customer_id string").withColumns(
+        {"order_timestamp": F.col("order_date").cast("timestamp"), "quantity": F.lit(1), "arrival_delay_days": F.lit(0),
+         "customer_type": F.lit("Loyalty Member"),
+         **{c: F.lit("x") for c in ("transaction_id", "store_id", "store_size_class", "payment_type", "category", "subcategory")},
+         **{c: F.lit(False) for c in ("is_self_checkout", "is_promo_period", "coupon_applied", "is_private_label")},
+         **{c: F.lit(Decimal("2.00")) for c in ("gross_sales_eur", "discount_amount_eur", "net_sales_eur")}})
+
+
+def test_daily_sales_gather_each_basket_once(spark):
+    daily = M.daily_sales(_two_baskets(spark))
+    assert [(r.baskets, r.member_baskets, r.walk_in_baskets, r.customers) for r in daily.collect()] == [(1, 1, 0, 1)] * 2
+    assert daily._jdf.queryExecution().analyzed().toString().count("collect_set(") == 1
+
+
+def test_baskets_are_moved_without_what_follows_from_them(spark):
+    totals = M.basket_totals(_two_baskets(spark))
+    table = TableStore(spark).put("finished_baskets", totals, cluster_by=["order_date"], finish=M.basket_measures)
+    assert table.columns == M.basket_measures(totals).columns and "store_sk" not in totals.columns
+    assert table.exceptAll(M.basket_analysis(_two_baskets(spark))).isEmpty() and table.count() == 2
