@@ -1,8 +1,10 @@
 import datetime as dt
 from decimal import Decimal
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
+from tillflow import jobs
 from tillflow.plans import marts as M
 from tillflow.plans import returns as R
 from tillflow.sources.tables import TableStore
@@ -114,6 +116,13 @@ def _two_baskets(spark):
          **{c: F.lit(Decimal("2.00")) for c in ("gross_sales_eur", "discount_amount_eur", "net_sales_eur")}})
 
 
+def test_cohorts_need_no_basket_table(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "_m", lambda *_: SimpleNamespace(fact_sales=_two_baskets(spark)))
+    found = jobs.customer_cohort_retention(spark, "anywhere").orderBy("months_since").collect()
+    assert [(r.cohort_month, r.active_customers, r.baskets, r.net_sales_eur) for r in found] == [
+        ("2025-03", 1, 1, Decimal("4.00")), ("2025-03", 1, 1, Decimal("2.00"))]
+
+
 def test_daily_sales_gather_each_basket_once(spark):
     daily = M.daily_sales(_two_baskets(spark))
     assert [(r.baskets, r.member_baskets, r.walk_in_baskets, r.customers) for r in daily.collect()] == [(1, 1, 0, 1)] * 2
